@@ -107,10 +107,13 @@ def ngrams(toks: Column, n: int) -> Column:
     """The n-grams of a token array, each joined by one space."""
     if n == 1:
         return toks
-    idx = F.sequence(F.lit(0), F.size(toks) - n)
-    return F.when(F.size(toks) >= n, F.transform(
-        idx, lambda i: F.array_join(F.slice(toks, i + 1, n), " ")
-    )).otherwise(F.array().cast("array<string>"))
+    # Zip n shifted copies of the array: linear in the text length.
+    length = F.greatest(F.size(toks) - n + 1, F.lit(0))
+    out = F.slice(toks, 1, length)
+    for i in range(1, n):
+        out = F.zip_with(out, F.slice(toks, i + 1, length),
+                         lambda a, b: F.concat(a, F.lit(" "), b))
+    return out
 
 
 def ngram_range(toks: Column, max_n: int, min_n: int = 1) -> Column:

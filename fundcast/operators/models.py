@@ -41,6 +41,14 @@ class TextFeature:
     k: int
 
 
+@dataclass(frozen=True)
+class BagFeature:
+    """An array column counted against its fitted, sorted set of distinct values."""
+
+    name: str
+    values_col: str
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     key: str
@@ -49,6 +57,7 @@ class FeatureSpec:
     numeric: tuple[str, ...] = ()
     passthrough: tuple[str, ...] = ()       # counts used as they are (tag columns)
     text: tuple[TextFeature, ...] = ()
+    bags: tuple[BagFeature, ...] = ()
     one_hot: bool = False
     scale: bool = True
 
@@ -101,6 +110,15 @@ def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
         else:
             inputs.append("__num_raw")
     inputs += list(spec.passthrough)
+    layouts: dict[str, list[str]] = {}
+    for b in spec.bags:
+        vals = train.select(F.explode(b.values_col).alias("v")).where(F.col("v").isNotNull()).distinct()
+        layout = sorted(r["v"] for r in vals.collect())
+        layouts[b.name] = layout
+        if layout:
+            stages.append(CountVectorizerModel.from_vocabulary(layout, inputCol=b.values_col,
+                                                               outputCol=f"__bag_{b.name}"))
+            inputs.append(f"__bag_{b.name}")
     fits: dict[str, TfidfFit] = {}
     for t in spec.text:
         fit = fit_tfidf(train.select(spec.key, t.tokens_col), spec.key, t.tokens_col, t.k)
@@ -127,6 +145,8 @@ def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
             names += [(c, "category") for c in spec.categorical]
     names += [(c, "numeric") for c in spec.numeric]
     names += [(c, "tag") for c in spec.passthrough]
+    for b in spec.bags:
+        names += [(v, b.name) for v in layouts[b.name]]
     for t in spec.text:
         names += [(f"{t.name}:{term}", f"tfidf_{t.name}") for term in fits[t.name].terms]
     return FittedFeatures(spec, model, names)

@@ -389,3 +389,29 @@ def approx_donation_quantiles_by_donor_state(spark: SparkSession, data_dir: str)
 def _all():
     from pyspark.sql import Window
     return Window.partitionBy()
+
+
+def cost_auc_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of lower stated cost as a funding predictor, per school state and overall ('ALL')."""
+    from fundcast.operators.metrics import roc_auc
+    s = load_staged(spark, data_dir).select("school_state", F.col(LABEL).alias("label"),
+                                            (-F.col("project_cost")).alias("score"))
+    per_state = roc_auc(s, "label", "score", by=("school_state",))
+    overall = roc_auc(s, "label", "score").select(F.lit("ALL").alias("school_state"), "n",
+                                                   "positives", "auc")
+    return per_state.unionByName(overall)
+
+
+def _auc_sql(group: str, where: str = "") -> str:
+    return f"""SELECT g AS school_state, sum(p + n)::BIGINT AS n, sum(p)::BIGINT AS positives,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (b + 0.5 * n)) / (sum(p) * sum(n)) END AS auc
+FROM (SELECT *, coalesce(sum(n) OVER (PARTITION BY g ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING
+                                      AND 1 PRECEDING), 0) AS b
+      FROM (SELECT {group} AS g, -project_cost AS s,
+                   count(*) FILTER (WHERE project_current_status = 1) AS p,
+                   count(*) FILTER (WHERE project_current_status = 0) AS n
+            FROM staged GROUP BY 1, 2))
+GROUP BY g"""
+
+
+COST_AUC_BY_STATE_SQL = STAGED_ROWS_SQL + _auc_sql("school_state") + "\nUNION ALL\n" + _auc_sql("'ALL'")

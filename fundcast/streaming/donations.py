@@ -16,7 +16,7 @@ from fundcast.operators.rollup import contributor_profile
 from fundcast.sources.storage import run_dir
 from fundcast.sources.tables import SCHEMAS, read_table, table_path
 from fundcast.streaming.upsert import (
-    UpsertPlan, bucket, current_rows, day_part, run_upsert_stream, stream_table,
+    UpsertPlan, bucket, current_rows, month_part, run_upsert_stream, stream_table,
 )
 
 DAILY_SCHEMA = T.StructType([
@@ -33,7 +33,7 @@ def daily_totals(events: DataFrame) -> DataFrame:
 
 
 def daily_plan() -> UpsertPlan:
-    return UpsertPlan("donation_id", ("day",), "__part", day_part("donation_received_date"),
+    return UpsertPlan("donation_id", ("day",), "__part", month_part("donation_received_date"),
                       daily_totals)
 
 

@@ -104,9 +104,13 @@ def bucket(col: str, buckets: int = 64) -> Column:
     return F.concat(F.lit("b"), F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("string"))
 
 
-def day_part(col: str) -> Column:
-    """A pruning partition value for a timestamp: its calendar day."""
-    return F.concat(F.lit("d"), F.date_format(F.col(col), "yyyyMMdd"))
+def month_part(col: str) -> Column:
+    """A pruning partition value for a timestamp: its calendar month.
+
+    Months rather than days keep the number of partition folders (and small
+    files) per batch low while late rows still touch only their own month.
+    """
+    return F.concat(F.lit("m"), F.date_format(F.col(col), "yyyyMM"))
 
 
 def current_rows(spark: SparkSession, root: str, key: Sequence[str], schema: T.StructType) -> DataFrame:

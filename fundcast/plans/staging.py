@@ -77,24 +77,49 @@ def count_equal(arr, value: str):
     return F.size(F.filter(arr, lambda t: t == F.lit(value))).cast("long")
 
 
+def _present(*cols: str):
+    """True where every column is non-null and, for doubles, not NaN."""
+    cond = None
+    for c in cols:
+        ok = F.col(c).isNotNull() & ~F.isnan(F.col(c)) if c in _DOUBLE_COLUMNS else F.col(c).isNotNull()
+        cond = ok if cond is None else cond & ok
+    return cond
+
+
+_DOUBLE_COLUMNS = {f.name for f in STAGED_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)} | {
+    "mean_cost", "median_cost", "max_cost", "min_cost"}
+_PROJECT_REQUIRED = (
+    "project_id", "project_type", "project_essay", "project_need_statement",
+    "project_subject_category_tree", "project_grade_level_category", "project_resource_category",
+    "project_cost", "project_posted_date",
+)
+
+
 def prepared_projects(projects: DataFrame, teachers: DataFrame, schools: DataFrame,
                       resources: DataFrame, resolved: bool = True) -> DataFrame:
     """Projects joined to teachers, complete schools and the resource roll-up.
 
     ``resolved=True`` keeps resolved projects and labels them; ``False`` keeps
     only live projects (for scoring) and gives them a null label.
+
+    A staged row has no null column. Each column comes from one table, so the
+    rule is applied to each table before the joins: the filters reach the
+    scans, and columns a report does not use (the essays, say) are pruned at
+    the scan instead of travelling through the joins.
     """
     live = C.is_unresolved("project_current_status")
     if resolved:
         p = projects.where(~live).withColumn(LABEL, C.binary_label(LABEL).cast("long"))
     else:
         p = projects.where(live).withColumn(LABEL, F.lit(None).cast("long"))
+    p = p.where(_present(*_PROJECT_REQUIRED))
     t = teachers.select("teacher_id", C.collapse_categories("teacher_prefix").alias("teacher_prefix"))
     s = schools.na.drop(how="any").select(
         "school_id", "school_metro_type", "school_state", "school_district", "school_zip",
         "school_percentage_free_lunch",
     )
-    roll = resource_rollup(resources).select(
+    roll = resource_rollup(resources).where(_present("mean_cost", "median_cost", "max_cost", "min_cost"))
+    roll = roll.select(
         "project_id",
         F.col("num_unique_items").alias("project_num_unique_resources"),
         F.col("total_quantity").alias("total_resource_quantity"),
@@ -111,7 +136,7 @@ def prepared_projects(projects: DataFrame, teachers: DataFrame, schools: DataFra
         "project_posted_date", LABEL,
     )
     joined = p.join(roll, "project_id").join(t, "teacher_id").join(s, "school_id")
-    out = joined.select(
+    return joined.select(
         "project_id", "project_type", "project_essay", "project_need_statement",
         "project_subject_category_tree", "project_grade_level_category",
         "project_resource_category",
@@ -123,8 +148,6 @@ def prepared_projects(projects: DataFrame, teachers: DataFrame, schools: DataFra
         "median_resource_cost", "most_exp_resource_cost", "least_exp_resource_cost",
         LABEL, *tag_count_columns(),
     )
-    required = [c for c in STAGED_COLUMNS if not (c == LABEL and not resolved)]
-    return out.na.drop(how="any", subset=required)
 
 
 def staged_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -201,17 +201,21 @@ TOP_TERMS_K = 40
 def top_title_terms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 most frequent scrubbed title words per approval label.
 
-    Counting is a partial aggregation per (label, word); ranking runs per label
-    over the aggregated words only.
+    Counting is a partial aggregation per (label, word). Each label's top 40
+    is an ordered limit, which merges per-partition top lists, so no task has
+    to sort a label's whole vocabulary.
     """
     a = read_table(spark, data_dir, "applications")
     words = a.select("project_is_approved",
                      F.explode(X.split_words(X.scrub_text("project_title"))).alias("word"))
     counts = words.groupBy("project_is_approved", "word").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("project_is_approved").orderBy(F.col("n").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= TOP_TERMS_K).select(
-        "project_is_approved", "word", "n", F.col("rank").cast("int"))
+    parts = []
+    for label in (0, 1):
+        top = (counts.where(F.col("project_is_approved") == label)
+                     .orderBy(F.col("n").desc(), F.col("word").asc()).limit(TOP_TERMS_K))
+        w = Window.orderBy(F.col("n").desc(), F.col("word").asc())
+        parts.append(top.withColumn("rank", F.row_number().over(w).cast("int")))
+    return parts[0].unionByName(parts[1]).select("project_is_approved", "word", "n", "rank")
 
 
 TOP_TITLE_TERMS_BY_OUTCOME_SQL = f"""

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundcast.functions.columns import MONTH_ABBR
 from fundcast.plans.staging import PROJECT_TABLES, STAGED_SCHEMA, prepared_projects
 from fundcast.sources.storage import run_dir
 from fundcast.sources.tables import conform, read_tables
@@ -36,40 +37,52 @@ def committed_months(spark: SparkSession, log_path: str) -> set[str]:
         return set()
 
 
-def stage_month(tables: dict[str, DataFrame], key: str) -> DataFrame:
-    """Staged rows of the projects posted in one month (filter pushed to the scan)."""
-    start, end = _month_bounds(key)
-    p = tables["projects"].where((F.col("project_posted_date") >= F.lit(start))
-                                 & (F.col("project_posted_date") < F.lit(end)))
-    return prepared_projects(p, tables["teachers"], tables["schools"], tables["resources"])
-
-
-def run_months(spark: SparkSession, data_dir: str, root: str, stop_after: int | None = None) -> list[str]:
-    """Process uncommitted months oldest first; return the months processed in this run."""
+def stage_months(tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """Staged rows of the projects posted in the given months (filters pushed to the scan)."""
+    cond = None
+    for key in keys:
+        start, end = _month_bounds(key)
+        c = (F.col("project_posted_date") >= F.lit(start)) & (F.col("project_posted_date") < F.lit(end))
+        cond = c if cond is None else cond | c
+    p = tables["projects"].where(cond)
+    rows = prepared_projects(p, tables["teachers"], tables["schools"], tables["resources"])
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBR]), F.col("project_posted_month"))
+    key_col = F.concat_ws("-", F.col("project_posted_year").cast("string"),
+                          F.lpad(month_no.cast("string"), 2, "0"))
+    return rows.withColumn(MONTH_KEY, key_col)
+
+
+def run_months(spark: SparkSession, data_dir: str, root: str, stop_after: int | None = None,
+               months_per_batch: int = 1) -> list[str]:
+    """Process uncommitted months oldest first; return the months processed in this run.
+
+    ``months_per_batch`` greater than 1 merges several months per Spark job,
+    which a backfill of many months uses to scan the resource table fewer times.
+    """
     tables = read_tables(spark, data_dir, *PROJECT_TABLES)
     table, log = f"{root}/staged", f"{root}/committed_months"
     months = sorted(r[0] for r in tables["projects"]
                     .select(F.date_format("project_posted_date", "yyyy-MM").alias("m"))
                     .where(F.col("m").isNotNull()).distinct().collect())
     done = committed_months(spark, log)
+    todo = [k for k in months if k not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
     processed = []
-    for key in months:
-        if key in done:
-            continue
-        if stop_after is not None and len(processed) >= stop_after:
-            break
-        rows = stage_month(tables, key).withColumn(MONTH_KEY, F.lit(key))
+    for i in range(0, len(todo), months_per_batch):
+        batch = todo[i:i + months_per_batch]
+        rows = stage_months(tables, batch)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(MONTH_KEY).parquet(table))
-        spark.createDataFrame([(key,)], "month string").write.mode("append").parquet(log)
-        processed.append(key)
+        spark.createDataFrame([(k,) for k in batch], "month string").write.mode("append").parquet(log)
+        processed += batch
     return processed
 
 
 def rerun_month(spark: SparkSession, data_dir: str, root: str, key: str) -> None:
     """Recompute one month and merge it again (its ids are replaced)."""
     tables = read_tables(spark, data_dir, *PROJECT_TABLES)
-    rows = stage_month(tables, key).withColumn(MONTH_KEY, F.lit(key))
+    rows = stage_months(tables, [key])
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH_KEY).parquet(f"{root}/staged"))
 

@@ -415,3 +415,102 @@ GROUP BY g"""
 
 
 COST_AUC_BY_STATE_SQL = STAGED_ROWS_SQL + _auc_sql("school_state") + "\nUNION ALL\n" + _auc_sql("'ALL'")
+
+
+# ------------------------------------------------------------ added reports
+
+def funding_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from posting to full funding per resource category and grade level.
+
+    Over projects whose status is 'Fully Funded' with a funded date on or after
+    the posting date: count, mean and exact quartiles of the days taken.
+    Null categories form their own group.
+    """
+    p = read_table(spark, data_dir, "projects")
+    funded = p.where((F.col("project_current_status") == F.lit("Fully Funded"))
+                     & F.col("project_fully_funded_date").isNotNull()
+                     & (F.col("project_fully_funded_date") >= F.col("project_posted_date")))
+    days = funded.select("project_resource_category", "project_grade_level_category",
+                         F.datediff("project_fully_funded_date", "project_posted_date").cast("double").alias("days"))
+    q = F.percentile("days", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    agg = days.groupBy("project_resource_category", "project_grade_level_category").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("days").alias("mean_days"), q.alias("_q"))
+    return agg.select("project_resource_category", "project_grade_level_category", "n", "mean_days",
+                      F.col("_q")[0].alias("q1_days"), F.col("_q")[1].alias("median_days"),
+                      F.col("_q")[2].alias("q3_days"))
+
+
+FUNDING_TIME_BY_CATEGORY_SQL = """
+WITH d AS (
+  SELECT project_resource_category, project_grade_level_category,
+         (project_fully_funded_date - project_posted_date)::DOUBLE AS days
+  FROM projects
+  WHERE project_current_status = 'Fully Funded' AND project_fully_funded_date IS NOT NULL
+    AND project_fully_funded_date >= project_posted_date
+)
+SELECT project_resource_category, project_grade_level_category, count(*)::BIGINT AS n,
+       avg(days) AS mean_days, quantile_cont(days, 0.25) AS q1_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q3_days
+FROM d GROUP BY 1, 2
+"""
+
+# Stated-cost bands (left-closed): under 250, 250-500, 500-1000, 1000-2000, 2000 and over.
+COST_BAND_EDGES = (250.0, 500.0, 1000.0, 2000.0)
+
+
+def cost_band(c: str = "project_cost"):
+    """0-based band of stated cost: the number of band edges at or below the cost."""
+    arr = F.array(*[F.lit(e) for e in COST_BAND_EDGES])
+    return F.size(F.filter(arr, lambda e: e <= F.col(c))).cast("int")
+
+
+def expiry_risk_by_cost_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of resolved projects that expired, per stated-cost band and posting month."""
+    from fundcast.functions.columns import month_abbr
+    p = read_table(spark, data_dir, "projects").where(
+        F.col("project_current_status").isin("Fully Funded", "Expired")
+        & F.col("project_cost").isNotNull() & F.col("project_posted_date").isNotNull())
+    rows = p.select(cost_band().alias("cost_band"), month_abbr("project_posted_date").alias("month"),
+                    (F.col("project_current_status") == "Expired").cast("double").alias("expired"))
+    return rows.groupBy("cost_band", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("expired").alias("expired_share"))
+
+
+EXPIRY_RISK_BY_COST_BAND_SQL = f"""
+SELECT (len(list_filter({list(COST_BAND_EDGES)}, lambda e: e <= project_cost)))::INT AS cost_band,
+       strftime(project_posted_date, '%b') AS month, count(*)::BIGINT AS n,
+       avg(CASE WHEN project_current_status = 'Expired' THEN 1.0 ELSE 0.0 END) AS expired_share
+FROM projects
+WHERE project_current_status IN ('Fully Funded', 'Expired') AND project_cost IS NOT NULL
+  AND project_posted_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def donor_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per donor state and year: donors who gave that year and the share who gave again the next.
+
+    Donations are first reduced to distinct (donor, year) pairs, so the
+    self-join on donor and year + 1 sees at most one row per donor and year,
+    however many donations a hot donor makes. The final year has no next year
+    in the data, so its share is computed against an empty next year.
+    """
+    t = read_tables(spark, data_dir, "donors", "donations")
+    years = (t["donations"].select("donor_id", F.year("donation_received_date").alias("year"))
+             .distinct())
+    nxt = years.select("donor_id", (F.col("year") - 1).alias("year"), F.lit(1).alias("again"))
+    joined = years.join(nxt, ["donor_id", "year"], "left").join(
+        t["donors"].select("donor_id", "donor_state"), "donor_id")
+    return joined.groupBy("donor_state", "year").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.avg(F.coalesce(F.col("again"), F.lit(0)).cast("double")).alias("retained_share"))
+
+
+DONOR_RETENTION_BY_YEAR_SQL = """
+WITH y AS (SELECT DISTINCT donor_id, year(donation_received_date) AS year FROM donations)
+SELECT o.donor_state, y.year::INT AS year, count(*)::BIGINT AS donors,
+       avg(CASE WHEN n.donor_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS retained_share
+FROM y JOIN donors o ON y.donor_id = o.donor_id
+LEFT JOIN y n ON n.donor_id = y.donor_id AND n.year = y.year + 1
+GROUP BY 1, 2
+"""

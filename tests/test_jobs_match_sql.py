@@ -40,6 +40,9 @@ PAIRS = [
     (A.top_states_by_applications, A.TOP_STATES_BY_APPLICATIONS_SQL),
     (A.approval_rate_by_gender_month, A.APPROVAL_RATE_BY_GENDER_MONTH_SQL),
     (A.expand_scenarios, A.EXPAND_SCENARIOS_SQL),
+    (R.funding_time_by_category, R.FUNDING_TIME_BY_CATEGORY_SQL),
+    (R.expiry_risk_by_cost_band, R.EXPIRY_RISK_BY_COST_BAND_SQL),
+    (R.donor_retention_by_year, R.DONOR_RETENTION_BY_YEAR_SQL),
 ]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundcast.operators import profile as P
 from fundcast.operators import rollup as R
 from fundcast.plans.staging import (
-    NUMERIC, STAGED_ROWS_SQL, SUBJECT_TAGS, TAG_COLUMNS, load_staged,
+    NUMERIC, STAGED_ROWS_SQL, TAG_COLUMNS, load_staged,
 )
 from fundcast.sources.storage import run_dir
 from fundcast.sources.tables import RAW_TABLES, read_table, read_tables

@@ -230,8 +230,9 @@ SELECT project_is_approved, word, n, rank FROM r WHERE rank <= {TOP_TERMS_K}
 # --------------------------------------------------------- vocabulary and TF-IDF
 
 def _staged_essays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token arrays of the staged essays, persisted: fitting and scoring both reuse them."""
     s = load_staged(spark, data_dir)
-    return s.select("project_id", X.tokens(X.clean_text("project_essay")).alias("toks"))
+    return s.select("project_id", X.tokens(X.clean_text("project_essay")).alias("toks")).persist()
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

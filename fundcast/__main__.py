@@ -33,8 +33,10 @@ def jobs() -> dict:
             if fname.startswith("_") or fn.__module__ != name:
                 continue
             sig = inspect.signature(fn)
+            extra = list(sig.parameters.values())[2:]
             if list(sig.parameters)[:2] == ["spark", "data_dir"] and \
-                    str(sig.return_annotation).endswith("DataFrame"):
+                    str(sig.return_annotation).endswith("DataFrame") and \
+                    all(p.default is not inspect.Parameter.empty for p in extra):
                 found[fname] = fn
     return found
 
@@ -55,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"fundcast-{args.job}").getOrCreate()
     df = available[args.job](spark, args.data_dir)
+    if df.isStreaming:
+        parser.error(f"{args.job} returns a stream; use one of the *_stream jobs instead")
     writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).option("escape", '"').csv(args.out_dir)

@@ -4,7 +4,8 @@ Every roll-up aggregates before it joins, so the shuffle carries one partial
 aggregate per key and map task rather than every child row. Skewed parents
 (a project with hundreds of lines, the matching-gift donor with a tenth of all
 donations) stay cheap because sums, counts, extremes and moments combine
-map-side; exact medians keep one count per distinct value of the group.
+map-side; exact medians come from a ranking that spreads a hot group over many
+tasks (:mod:`fundcast.operators.quantiles`).
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundcast.operators.quantiles import exact_percentiles
+
 
 def line_item_rollup(
     items: DataFrame,
@@ -41,15 +44,17 @@ def line_item_rollup(
     n.update(names or {})
     cost = (F.col(qty).cast("double") * F.col(price).cast("double")).alias("_cost")
     lines = items.select(F.col(key), F.col(item), F.col(qty), cost)
-    return lines.groupBy(key).agg(
+    agg = lines.groupBy(key).agg(
         F.count_distinct(item).alias(n["unique"]),
         F.coalesce(F.sum(qty), F.lit(0).cast(quantity_type)).cast(quantity_type).alias(n["quantity"]),
         F.avg("_cost").alias(n["mean"]),
         F.coalesce(F.sum("_cost"), F.lit(0.0)).alias(n["sum"]),
-        F.median("_cost").alias(n["median"]),
         F.max("_cost").alias(n["max"]),
         F.min("_cost").alias(n["min"]),
     )
+    med = exact_percentiles(lines.where(F.col(key).isNotNull()), "_cost", (0.5,), (n["median"],), by=(key,))
+    return agg.join(med, key, "left").select(
+        key, n["unique"], n["quantity"], n["mean"], n["sum"], n["median"], n["max"], n["min"])
 
 
 def resource_rollup(resources: DataFrame) -> DataFrame:
@@ -99,11 +104,13 @@ def contributor_profile(
         F.count(F.lit(1)).alias("donations_count"),
         F.avg(amount).alias("donation_mean_amount"),
         F.sum(amount).alias("donation_sum_amount"),
-        F.median(amount).alias("donation_median_amount"),
         F.max(amount).alias("donation_max_amount"),
         F.min(amount).alias("donation_min_amount"),
         F.coalesce(F.stddev_samp(amount), F.lit(0.0)).alias("donation_std_amount"),
     )
+    med = exact_percentiles(kept.where(F.col(person_key).isNotNull()), amount, (0.5,),
+                            ("donation_median_amount",), by=(person_key,))
+    stats = stats.join(med, person_key, "left")
     stats = stats.withColumn(
         "donation_std_amount",
         F.when(F.col("donations_count") == 1, F.lit(0.0)).otherwise(F.col("donation_std_amount")),

@@ -9,7 +9,10 @@ differ by at most one) need a global position. A global window would run on a
 single task, so :func:`global_positions` range-partitions the rows on the full
 (unique) order, counts rows per range, turns the small count table into
 offsets, and adds each row's index inside its range. A hot value cannot
-overload one task because the order includes the unique key.
+overload one task because the order includes the unique key. The ranged rows
+are checkpointed once, so the counts and the indexes come from the same
+materialised data even when the input's row order is not reproducible (as
+after a shuffle).
 """
 
 from __future__ import annotations
@@ -20,20 +23,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.functions.columns import seeded_hash
+from fundcast.sources.storage import cut_lineage
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "position",
                      num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in a total order.
 
-    ``order`` must be total (end with a unique key). Both uses of the ranged
-    rows share one shuffle, so counts and indexes see the same layout.
+    ``order`` must be total (end with a unique key) for positions to be
+    reproducible; with ties, tied rows may swap positions between runs.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                .withColumn("__pid", F.spark_partition_id())
-                .withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                           .withColumn("__pid", F.spark_partition_id())
+                           .withColumn("__mid", F.monotonically_increasing_id()))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"),
                                          F.min("__mid").alias("__first"))
     offsets = counts.withColumn(

@@ -432,12 +432,11 @@ def funding_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                      & (F.col("project_fully_funded_date") >= F.col("project_posted_date")))
     days = funded.select("project_resource_category", "project_grade_level_category",
                          F.datediff("project_fully_funded_date", "project_posted_date").cast("double").alias("days"))
-    q = F.percentile("days", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = days.groupBy("project_resource_category", "project_grade_level_category").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("days").alias("mean_days"), q.alias("_q"))
-    return agg.select("project_resource_category", "project_grade_level_category", "n", "mean_days",
-                      F.col("_q")[0].alias("q1_days"), F.col("_q")[1].alias("median_days"),
-                      F.col("_q")[2].alias("q3_days"))
+    keys = ("project_resource_category", "project_grade_level_category")
+    agg = days.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("days").alias("mean_days"))
+    q = P.exact_quantiles(days, "days", (0.25, 0.5, 0.75), ("q1_days", "median_days", "q3_days"), by=keys)
+    from fundcast.operators.quantiles import join_null_safe
+    return join_null_safe(agg, q, keys).select(*keys, "n", "mean_days", "q1_days", "median_days", "q3_days")
 
 
 FUNDING_TIME_BY_CATEGORY_SQL = """

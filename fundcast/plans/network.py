@@ -7,6 +7,10 @@ the category strings, the item roll-up, scaled numerics, and TF-IDF of title,
 summary and both merged essays (1-3-grams). The network has hidden layers of
 1028 and 256 units and a two-class output; each epoch continues from the
 previous weights (``initialWeights``), so per-epoch AUC needs no retraining.
+
+Each epoch takes a few full-batch gradient-descent steps. L-BFGS would keep ten
+correction pairs of the 3.7 million weights on the driver (about 600 MB),
+which a default-sized driver cannot hold; gradient descent keeps one copy.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ SEED = 42
 HEAD_ROWS = 10_000
 HIDDEN = (1028, 256)
 EPOCHS = 5
-STEPS_PER_EPOCH = 3
+STEPS_PER_EPOCH = 5
+STEP_SIZE = 1.0
 # Text budgets: title, summary and the two merged essays, 1-3-grams.
 TEXT_BUDGETS = (("title", 100), ("summary", 200), ("essay_a", 1500), ("essay_b", 1500))
 
@@ -69,7 +74,7 @@ def network_train_and_curve(spark: SparkSession, data_dir: str, epochs: int = EP
     out = []
     for epoch in range(1, epochs + 1):
         mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=SEED,
-                                             solver="l-bfgs", blockSize=128)
+                                             solver="gd", stepSize=STEP_SIZE, blockSize=128)
         if weights is not None:
             mlp.setInitialWeights(weights)
         model = mlp.fit(tr)

@@ -137,3 +137,34 @@ def class_weights(df: DataFrame, label: str, mode: str = "balanced", factor: flo
     out = df.join(F.broadcast(counts), how="cross")
     w = F.when(F.col(label) == 1, F.col("__n0") / F.col("__n1")).otherwise(F.lit(1.0))
     return out.withColumn("weight", w.cast("double")).drop("__n0", "__n1")
+
+
+def running_sum_before(df: DataFrame, groups: Sequence[str], order: Sequence[Column], weight: str,
+                       out_col: str = "running_before", num_partitions: int | None = None) -> DataFrame:
+    """Sum of ``weight`` over the earlier rows of each group, in a total order.
+
+    Rows are range-partitioned on ``groups + order``; a running sum runs inside
+    each range partition, and each (partition, group) segment adds the totals
+    of the same group in earlier partitions. No task sees more than one range
+    partition, or more than one row per partition and group.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [*[F.col(g).asc_nulls_first() for g in groups], *order]
+    ranged = cut_lineage(df.repartitionByRange(n, *full).sortWithinPartitions(*full)
+                           .withColumn("__pid", F.spark_partition_id())
+                           .withColumn("__mid", F.monotonically_increasing_id()))
+    inside = Window.partitionBy("__pid", *groups).orderBy("__mid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    totals = ranged.groupBy("__pid", *groups).agg(F.sum(weight).alias("__seg"))
+    earlier = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__seg").over(earlier), F.lit(0)))
+    keys = ["__pid", *groups]
+    cond = None
+    o = offsets.select(*[F.col(k).alias(f"__o_{k}") for k in keys], "__off")
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+        cond = c if cond is None else cond & c
+    out = local.join(o, cond).withColumn(out_col, F.col("__off") + F.col("__local"))
+    return out.drop("__pid", "__mid", "__local", "__off", *[f"__o_{k}" for k in keys])

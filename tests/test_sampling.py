@@ -73,3 +73,16 @@ def test_balanced_weights_equalise_classes(spark):
     w = SM.class_weights(df, "y")
     tot = {r["y"]: r["s"] for r in w.groupBy("y").agg(F.sum("weight").alias("s")).collect()}
     assert abs(tot[0] - tot[1]) < 1e-9
+
+
+def test_running_sum_before_matches_brute_force(spark):
+    import random
+    rng = random.Random(4)
+    # A hot group, ties in the order column and a null group, made up for the test.
+    rows = [(rng.choice(["hot"] * 6 + ["a", None]), rng.randint(0, 30), rng.randint(0, 5), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, s int, w int, i int")
+    got = {r["i"]: r["before"] for r in SM.running_sum_before(
+        df, ["g"], [F.col("s").asc(), F.col("i").asc()], "w", "before", num_partitions=7).collect()}
+    for g, s, w, i in rows:
+        expect = sum(w2 for g2, s2, w2, i2 in rows if g2 == g and (s2, i2) < (s, i))
+        assert got[i] == expect

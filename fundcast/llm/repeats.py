@@ -8,7 +8,7 @@ compared by two names, hashes of what all its windows share (the core) and of al
 they cover (the block).
 
 Every task sorts its own points and sends them as front-coded runs: each entry
-says how many names it shares with the one before. The runs of a range of names
+leaves out what it shares with the one before. The runs of a range of names
 meet in one task, where a loser tree merges them and never compares names known
 to be equal. The common prefix of neighbours then says what repeats:
 
@@ -106,24 +106,32 @@ class Run:
         self.shared[1:] = same.astype(np.uint8) + (same & (fields["block"][1:] == fields["block"][:-1]))
 
     def front_coded(self, part: slice) -> bytes:
-        """The entries of a range; the first name is left out where it is the one before."""
-        shared = self.shared[part].copy()
-        shared[:1] = 0
-        kept = {name: self.fields[name][part].astype(kind) for name, kind in self.FIELDS}
-        columns = [shared, self.core[part][shared == 0], *(kept[name] if kept[name].any() else kept[name][:0] for name, _ in self.FIELDS)]
-        return np.array([len(shared), *map(len, columns[1:])], np.uint32).tobytes() + b"".join(c.tobytes() for c in columns)
+        """The entries of a range: first names as steps from the one before, and no column wider than its values."""
+        core, fields = self.core[part], {name: values[part] for name, values in self.fields.items()}
+        fields["last"] = fields["last"] - fields["first"]
+        steps = np.concatenate([core[:1], core[1:] - core[:-1]])
+        packed = [_packed(steps[:1]), _packed(steps[1:]), *(_packed(fields[name].astype(kind).astype(_U)) for name, kind in self.FIELDS)]
+        widths = [width for width, _ in packed]
+        return np.array([len(core), *widths], np.uint32).tobytes() + b"".join(data for _, data in packed)
 
     @classmethod
     def read(cls, data: bytes) -> Run:
-        count, *sizes = np.frombuffer(data, np.uint32, 2 + len(cls.FIELDS)).tolist()
-        at = 4 * (2 + len(cls.FIELDS))
-        columns = []
-        for size, kind in zip([count, *sizes], [np.uint8, _U, *(kind for _, kind in cls.FIELDS)], strict=True):
-            columns.append(np.frombuffer(data, kind, size, at))
-            at += size * np.dtype(kind).itemsize
-        shared, core = columns[:2]
-        fields = {name: column if len(column) else np.zeros(count, kind) for (name, kind), column in zip(cls.FIELDS, columns[2:], strict=True)}
-        return cls(core[np.cumsum(shared == 0) - 1], **fields)
+        count, *widths = np.frombuffer(data, np.uint32, 3 + len(cls.FIELDS)).tolist()
+        at, columns = 4 * (3 + len(cls.FIELDS)), []
+        for rows, width in zip([1, count - 1, *[count] * len(cls.FIELDS)], widths, strict=True):
+            wide = np.zeros((rows, 8), np.uint8)
+            wide[:, :width] = np.frombuffer(data, np.uint8, rows * width, at).reshape(rows, width)
+            columns.append(wide.view(_U)[:, 0])
+            at += rows * width
+        fields = {name: column.astype(kind) for (name, kind), column in zip(cls.FIELDS, columns[2:], strict=True)}
+        fields["last"] += fields["first"]
+        return cls(np.cumsum(np.concatenate(columns[:2]), dtype=_U), **fields)
+
+
+def _packed(values: np.ndarray) -> tuple[int, bytes]:
+    """The bytes that each value needs at most, and those bytes of all values."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    return width, values.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
 def merge(runs: list[Run]) -> Iterator[tuple[int, int, int]]:
@@ -308,7 +316,7 @@ def repeated_windows(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Texts are UTF-8 bytes; strings never cross texts, and may overlap. Names have 64 bits or more.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
+    texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= LEAST)
     found = _sorted(texts, points)
     closer = found.where("NOT settled").groupBy(F.col("text").alias("key")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     again = _sorted(texts.join(closer, F.xxhash64("text") == F.col("key")).select("text", "spans"), _each_window)

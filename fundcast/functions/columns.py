@@ -46,7 +46,8 @@ def collapse_categories(c: Column | str, values: Sequence[str] = RARE_PREFIXES,
                         into: str = NEUTRAL_PREFIX) -> Column:
     """Fold null and the listed levels into one level."""
     c = _col(c)
-    return F.when(c.isNull() | c.isin(*values), F.lit(into)).otherwise(c)
+    folded = c.isNull() | c.isin(*values) if values else c.isNull()
+    return F.when(folded, F.lit(into)).otherwise(c)
 
 
 def map_categories(c: Column | str, rules=GENDER_RULES, default: str = UNKNOWN_GENDER) -> Column:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import (
@@ -92,8 +94,8 @@ def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
         if spec.one_hot:
             from pyspark.ml.feature import OneHotEncoder
             oh = [f"__oh_{c}" for c in spec.categorical]
-            stages.append(OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=False,
-                                        handleInvalid="keep"))
+            # The indexer already gives unseen levels a position of their own.
+            stages.append(OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=False))
             inputs += oh
         else:
             # A new expression drops the nominal metadata of the indexes.
@@ -193,27 +195,30 @@ def probability_of_one(df: DataFrame, col: str = "probability") -> DataFrame:
 def staged_margins(model, df: DataFrame, keep: Sequence[str], rounds: int | None = None) -> DataFrame:
     """Long ``(keep..., round, margin)``: the ensemble margin after each round 1..R.
 
-    Each tree is applied row-locally; the margin after round ``r`` is the
-    weighted sum of the first ``r`` trees, so AUC per round needs no refit.
+    One pass gives the leaf that each row reaches in every tree; the margin after
+    round ``r`` is the weighted sum of the first ``r`` leaf values.
     """
-    trees = model.trees
-    weights = model.treeWeights
-    r_max = min(rounds or len(trees), len(trees))
-    out = df
-    cols = []
-    for i in range(r_max):
-        name = f"__t{i}"
-        tree = trees[i].copy()
-        tree.setFeaturesCol("features").setPredictionCol(name)
-        out = tree.transform(out)
-        cols.append(F.col(name) * F.lit(float(weights[i])))
-    running = []
-    acc = None
-    for c in cols:
-        acc = c if acc is None else acc + c
-        running.append(acc)
-    arr = F.array(*[F.struct(F.lit(i + 1).alias("round"), m.alias("margin")) for i, m in enumerate(running)])
-    return out.select(*keep, F.inline(arr))
+    weights = model.treeWeights[:rounds]
+    leaves = [_leaf_values(tree._call_java("rootNode")) for tree in model.trees[:rounds]]
+    values = np.zeros((len(leaves), max(map(len, leaves))))
+    for tree, (own, weight) in enumerate(zip(leaves, weights, strict=True)):
+        values[tree, : len(own)] = np.array(own) * weight
+
+    def margins(reached: pd.Series) -> pd.Series:
+        order = np.arange(len(values))
+        return pd.Series([values[order, np.asarray(row, int)[: len(values)]].cumsum() for row in reached], dtype=object)
+
+    scored = model.copy().setLeafCol("__leaf").transform(df)
+    running = F.pandas_udf(margins, "array<double>")(vector_to_array(F.col("__leaf")))
+    return (scored.select(*keep, F.posexplode(running).alias("__at", "margin"))
+                  .select(*keep, (F.col("__at") + 1).alias("round"), "margin"))
+
+
+def _leaf_values(node) -> list[float]:
+    """Predictions of a tree's leaves from left to right, the order of their indexes."""
+    if node.getClass().getSimpleName() != "InternalNode":
+        return [node.prediction()]
+    return _leaf_values(node.leftChild()) + _leaf_values(node.rightChild())
 
 
 def split_counts(model, feature_names: Sequence[str]) -> list[tuple[str, int]]:

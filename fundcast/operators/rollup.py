@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.operators.quantiles import exact_percentiles
 
 
 def line_item_rollup(
@@ -51,9 +50,10 @@ def line_item_rollup(
         F.coalesce(F.sum("_cost"), F.lit(0.0)).alias(n["sum"]),
         F.max("_cost").alias(n["max"]),
         F.min("_cost").alias(n["min"]),
+        # A parent has few line items by nature, so its median is taken with the other figures.
+        F.median("_cost").alias(n["median"]),
     )
-    med = exact_percentiles(lines.where(F.col(key).isNotNull()), "_cost", (0.5,), (n["median"],), by=(key,))
-    return agg.join(med, key, "left").select(
+    return agg.select(
         key, n["unique"], n["quantity"], n["mean"], n["sum"], n["median"], n["max"], n["min"])
 
 
@@ -108,8 +108,9 @@ def contributor_profile(
         F.min(amount).alias("donation_min_amount"),
         F.coalesce(F.stddev_samp(amount), F.lit(0.0)).alias("donation_std_amount"),
     )
-    med = exact_percentiles(kept.where(F.col(person_key).isNotNull()), amount, (0.5,),
-                            ("donation_median_amount",), by=(person_key,))
+    # Amounts are counted first: a contributor with a tenth of all payments has few different ones.
+    amounts = kept.groupBy(person_key, F.col(amount).alias("__amount")).agg(F.count(F.lit(1)).alias("__times"))
+    med = amounts.groupBy(person_key).agg(F.expr("percentile(__amount, 0.5, __times)").alias("donation_median_amount"))
     stats = stats.join(med, person_key, "left")
     stats = stats.withColumn(
         "donation_std_amount",

@@ -25,7 +25,7 @@ from fundcast.operators import sampling as SM
 from fundcast.plans.staging import (
     CATEGORICAL, LABEL, NUMERIC, PROJECT_TABLES, TAG_COLUMNS, load_staged, prepared_projects,
 )
-from fundcast.sources.storage import cut_lineage, run_dir
+from fundcast.sources.storage import cut_lineage, exists, run_dir
 from fundcast.sources.tables import read_tables
 
 SEED = 42
@@ -184,7 +184,7 @@ def boosting_curve(frames, params: MD.BoostParams, spark: SparkSession) -> DataF
                                  "round int, mean_auc double, is_best boolean")
 
 
-CURVE_ROUNDS = 100
+CURVE_ROUNDS = 600
 
 
 def cv_boosting_curve(spark: SparkSession, data_dir: str, rounds: int = CURVE_ROUNDS) -> DataFrame:
@@ -266,7 +266,7 @@ def trace(trials: DataFrame) -> DataFrame:
 
 # Bayesian search bounds: both fractions 0.5..0.9 and the number of trees.
 # MLlib has no leaf L2 penalty, so that dimension is not searched.
-BAYES_BOUNDS = {"feature_fraction": (0.5, 0.9), "row_fraction": (0.5, 0.9), "num_trees": (20.0, 100.0)}
+BAYES_BOUNDS = {"feature_fraction": (0.5, 0.9), "row_fraction": (0.5, 0.9), "num_trees": (200.0, 600.0)}
 
 
 def _trial_params(x: Sequence[float]) -> MD.BoostParams:
@@ -287,10 +287,9 @@ def bayesian_search(spark: SparkSession, frames, trials_path: str, n_new: int, n
     names = list(bounds)
     b = [bounds[n] for n in names]
     schema = "trial int, " + ", ".join(f"{n} double" for n in names) + ", mean_auc double"
-    try:
+    done = []
+    if exists(spark, trials_path):
         done = [tuple(r) for r in spark.read.parquet(trials_path).orderBy("trial").collect()]
-    except Exception:  # no trials saved yet
-        done = []
     init = TU.initial_design(b, n_init, seed)
     for _ in range(n_new):
         t = len(done) + 1
@@ -306,7 +305,7 @@ def bayesian_search(spark: SparkSession, frames, trials_path: str, n_new: int, n
     return spark.read.parquet(trials_path)
 
 
-def tune_bayesian_search(spark: SparkSession, data_dir: str, first: int = 5, more: int = 5) -> DataFrame:
+def tune_bayesian_search(spark: SparkSession, data_dir: str, first: int = 5, more: int = 20) -> DataFrame:
     """Bayesian search: ``first`` trials, a stop, then a resumed run of ``more`` trials."""
     train, _ = split_projects(spark, data_dir)
     frames = fold_frames(train)
@@ -322,7 +321,7 @@ def tune_bayesian_search(spark: SparkSession, data_dir: str, first: int = 5, mor
 
 # ---------------------------------------------------------- final model export
 
-MAX_ROUNDS = 150
+MAX_ROUNDS = 600
 PATIENCE = 50
 
 

@@ -491,8 +491,8 @@ def donor_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Donations are first reduced to distinct (donor, year) pairs, so the
     self-join on donor and year + 1 sees at most one row per donor and year,
-    however many donations a hot donor makes. The final year has no next year
-    in the data, so its share is computed against an empty next year.
+    however many donations a hot donor makes. The share is null where the
+    donations do not cover the whole next year.
     """
     t = read_tables(spark, data_dir, "donors", "donations")
     years = (t["donations"].select("donor_id", F.year("donation_received_date").alias("year"))
@@ -500,15 +500,18 @@ def donor_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     nxt = years.select("donor_id", (F.col("year") - 1).alias("year"), F.lit(1).alias("again"))
     joined = years.join(nxt, ["donor_id", "year"], "left").join(
         t["donors"].select("donor_id", "donor_state"), "donor_id")
-    return joined.groupBy("donor_state", "year").agg(
+    last = t["donations"].agg(F.to_date(F.max("donation_received_date")).alias("last"))
+    covered = F.make_date(F.col("year") + 1, F.lit(12), F.lit(31)) <= F.col("last")
+    return joined.join(F.broadcast(last), how="cross").groupBy("donor_state", "year").agg(
         F.count(F.lit(1)).alias("donors"),
-        F.avg(F.coalesce(F.col("again"), F.lit(0)).cast("double")).alias("retained_share"))
+        F.avg(F.when(covered, F.coalesce(F.col("again"), F.lit(0)).cast("double"))).alias("retained_share"))
 
 
 DONOR_RETENTION_BY_YEAR_SQL = """
 WITH y AS (SELECT DISTINCT donor_id, year(donation_received_date) AS year FROM donations)
 SELECT o.donor_state, y.year::INT AS year, count(*)::BIGINT AS donors,
-       avg(CASE WHEN n.donor_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS retained_share
+       avg(CASE WHEN make_date(y.year + 1, 12, 31) > (SELECT max(donation_received_date)::DATE FROM donations) THEN NULL
+                WHEN n.donor_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS retained_share
 FROM y JOIN donors o ON y.donor_id = o.donor_id
 LEFT JOIN y n ON n.donor_id = y.donor_id AND n.year = y.year + 1
 GROUP BY 1, 2

@@ -44,6 +44,8 @@ def validate(raw: DataFrame, schema: T.StructType, required: tuple[str, ...]) ->
     for f in schema.fields:
         src = F.col(f.name)
         conv = src.try_cast(f.dataType) if raw.schema[f.name].dataType != f.dataType else src
+        if isinstance(f.dataType, T.IntegralType) and isinstance(raw.schema[f.name].dataType, T.FractionalType):
+            conv = F.when(conv == src, conv)  # a fraction must not be cut off
         typed[f.name] = conv
         checks.append(F.when(src.isNotNull() & conv.isNull(), F.lit(f"bad {f.name}")))
         if f.name in required and f.name != first:

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundcast.sources.storage import exists
+
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -116,10 +118,9 @@ def month_part(col: str) -> Column:
 def current_rows(spark: SparkSession, root: str, key: Sequence[str], schema: T.StructType) -> DataFrame:
     """Latest logged row per key: the current state of the incremental table."""
     columns = schema.fieldNames()
-    try:
-        log = spark.read.parquet(f"{root}/state")
-    except Exception:  # nothing logged yet: the table is empty
+    if not exists(spark, f"{root}/state"):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(f"{root}/state")
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*[c for c in columns if c not in key]),
                                             F.col("batch_id")).alias("__row"))
     return latest.select(*key, "__row.*").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

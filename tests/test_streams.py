@@ -49,3 +49,25 @@ def test_incremental_stage_resume_and_rerun(spark, sf001):
     INC.rerun_month(spark, sf001, root, first[1])
     got = INC.read_incremental(spark, root).collect()
     assert_same(got, duck(sf001, STAGE_PROJECT_TABLE_SQL))
+
+
+def test_moved_project_appears_once_and_emptied_month_goes(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fundcast.plans.staging import PROJECT_TABLES
+    from fundcast.sources.tables import read_tables
+
+    tables = read_tables(spark, sf001, *PROJECT_TABLES)
+    root = str(tmp_path / "staged")
+    old, new = "2016-01", "2016-03"
+    INC.merge_months(spark, tables, root, [old])
+    INC.merge_months(spark, tables, root, [new])
+    before = INC.read_incremental(spark, root).count()
+    # All projects of the first month move to the second.
+    posted = F.col("project_posted_date")
+    moved = tables["projects"].withColumn("project_posted_date", F.when(F.date_format(posted, "yyyy-MM") == old, F.to_date(F.lit(f"{new}-02"))).otherwise(posted))
+    for month in (old, new):
+        INC.merge_months(spark, tables | {"projects": moved}, root, [month])
+    rows = INC.read_incremental(spark, root)
+    assert before == rows.count() == rows.select("project_id").distinct().count() > 0
+    assert {r[0] for r in rows.select("project_posted_month").distinct().collect()} == {"Mar"}

@@ -12,7 +12,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -55,6 +55,12 @@ class _WordIds(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> _WordIds:
+    """One vocabulary for all tasks of a worker, with the words it has met."""
+    return _WordIds(Tokenizer.from_str(definition))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY,
                  id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Tokenize whole texts and cut only those longer than ``capacity``.
@@ -72,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     end, step = array("I", [end_id]).tobytes(), 4 * capacity
 
     def start():
-        words = _WordIds(Tokenizer.from_str(definition.value))
+        words = _word_ids(definition.value)
 
         def cut(text: str | None) -> list[dict]:
             if len(words) > REMEMBERED:

@@ -4,9 +4,11 @@ Fingerprints are embedded as the number of set bits in each 4-bit segment. The
 Manhattan distance of two such vectors never exceeds the bit distance, so a
 grid over the vectors finds every candidate: each fingerprint enters its own
 cell and the cells one step away, and two within distance 2 meet in one.
-Those that met another are verified exactly: two fingerprints are within two
-bits if and only if they share a midpoint, a value at most one bit from both.
-Neither step lists the pairs of a group.
+Those that met are verified exactly: two fingerprints are within two bits if and
+only if they share a midpoint, a value at most one bit from both. A midpoint lies
+in a cell that both have entered, so each cell where fingerprints met is searched
+for its own midpoints, four at most for each fingerprint. Neither step lists the
+pairs of a group.
 """
 
 from __future__ import annotations
@@ -60,6 +62,15 @@ def cells(counts: Column) -> Column:
     return F.array_compact(F.array(*near))
 
 
+def midpoints(entered: DataFrame) -> DataFrame:
+    """``middle``: for each ``fp`` and a ``cell`` that it entered, the values in that cell at most one bit from it."""
+    steps = entered.withColumn("counts", segment_counts(F.col("fp"))).select("fp", "cell", "counts", F.abs(F.col("cell") - F.col("counts")).alias("step"))
+    changeable = F.when(F.col("cell") > F.col("counts"), F.bitwise_not("fp")).otherwise(F.col("fp"))
+    flips = steps.select("fp", "step", changeable.alias("changeable")).select(
+        "fp", "step", F.explode(F.array_distinct(F.array(*[F.shiftleft("step", bit).bitwiseAND(F.col("changeable")) for bit in range(4)]))).alias("flip"))
+    return flips.where("flip != 0 OR step = 0").select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("middle"))
+
+
 def close_links(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``fp`` that differ in one or two bits.
 
@@ -68,9 +79,7 @@ def close_links(prints: DataFrame) -> DataFrame:
     counts = prints.select("fp", segment_counts(F.col("fp")).alias("counts"))
     grid = counts.select("fp", F.explode(cells(F.col("counts"))).alias("cell"))
     met = grid.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high").select("cell")
-    near = grid.join(met, "cell", "left_semi").select("fp").distinct()
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)])
-    middle = near.select("fp", F.explode(flips).alias("flip")).select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("middle"))
+    middle = midpoints(grid.join(met, "cell", "left_semi"))
     around = middle.groupBy("middle").agg(F.sort_array(F.collect_set("fp")).alias("fps")).where(F.size("fps") > 1)
     return around.select(F.col("fps")[0].alias("a"), F.explode(F.expr("slice(fps, 2, size(fps) - 1)")).alias("b")).distinct()
 

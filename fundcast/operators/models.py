@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import (
-    CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer, StandardScaler,
+    CountVectorizerModel, ElementwiseProduct, MinMaxScaler, Normalizer, SQLTransformer, StandardScaler,
     StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -61,7 +61,7 @@ class FeatureSpec:
     text: tuple[TextFeature, ...] = ()
     bags: tuple[BagFeature, ...] = ()
     one_hot: bool = False
-    scale: bool = True
+    scaling: str | None = "standard"        # or 'minmax'; None keeps numerics as they are
 
 
 @dataclass
@@ -77,6 +77,20 @@ class FittedFeatures:
         rows = [(i, n, s) for i, (n, s) in enumerate(self.names)]
         return spark.createDataFrame(rows, "position int, feature string, source string")
 
+    def codes(self, spark) -> DataFrame:
+        """The code of every category value; a value not listed gets the next free code."""
+        levels = zip(self.spec.categorical, self.model.stages[0].labelsArray) if self.spec.categorical else ()
+        rows = [(column, value, code) for column, values in levels for code, value in enumerate(values)]
+        return spark.createDataFrame(rows, "column string, value string, code int")
+
+
+def _scaler(scaling: str):
+    if scaling == "standard":
+        return StandardScaler(inputCol="__num_raw", outputCol="__num", withMean=True, withStd=True)
+    if scaling == "minmax":
+        return MinMaxScaler(inputCol="__num_raw", outputCol="__num")
+    raise ValueError(f"unknown scaling {scaling!r}")
+
 
 def _code(c: str) -> str:
     return f"__code_{c}"
@@ -105,12 +119,11 @@ def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
     if spec.numeric:
         stages.append(VectorAssembler(inputCols=list(spec.numeric), outputCol="__num_raw",
                                       handleInvalid="keep"))
-        if spec.scale:
-            stages.append(StandardScaler(inputCol="__num_raw", outputCol="__num", withMean=True,
-                                         withStd=True))
-            inputs.append("__num")
-        else:
+        if spec.scaling is None:
             inputs.append("__num_raw")
+        else:
+            stages.append(_scaler(spec.scaling))
+            inputs.append("__num")
     inputs += list(spec.passthrough)
     layouts: dict[str, list[str]] = {}
     for b in spec.bags:
@@ -188,6 +201,12 @@ def gbt(params: BoostParams, label: str = "label", weight_col: str | None = None
     return clf
 
 
+def text_stages_apart(model: PipelineModel) -> tuple[PipelineModel, PipelineModel]:
+    """The stages that turn terms and tags into vectors, and all others; one after the other they equal ``model``."""
+    is_text = lambda stage: isinstance(stage, (CountVectorizerModel, ElementwiseProduct, Normalizer))
+    return PipelineModel([s for s in model.stages if is_text(s)]), PipelineModel([s for s in model.stages if not is_text(s)])
+
+
 def probability_of_one(df: DataFrame, col: str = "probability") -> DataFrame:
     return df.withColumn("p1", vector_to_array(F.col(col))[1])
 

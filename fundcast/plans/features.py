@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.operators import models as MD
 from fundcast.operators import sampling as SM
-from fundcast.plans.modeling import PROJECT_SPEC, project_rows, split_projects
+from fundcast.plans.modeling import PROJECT_SPEC, TEXT_TERMS, project_rows, split_projects
 from fundcast.plans.staging import TAG_COLUMNS, load_staged, stage_project_table
 
 # Feature spec of the staged path: tag counts travel as their own columns.
@@ -16,11 +18,31 @@ STAGED_SPEC = MD.FeatureSpec(
     numeric=PROJECT_SPEC.numeric, text=PROJECT_SPEC.text)
 
 
-def build_project_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw project tables to (project_id, label, features): codes, scaled numerics, tags, TF-IDF."""
-    rows = project_rows(load_staged(spark, data_dir))
-    feats = MD.fit_features(rows, PROJECT_SPEC)
-    return feats.transform(rows).select("project_id", F.col("label").cast("long"), "features")
+def fit_project_features(spark: SparkSession, data_dir: str, one_hot: bool = False, scaling: str | None = "standard",
+                         text_terms: int = TEXT_TERMS, max_n: int = 1,
+                         sample: float | None = None) -> tuple[DataFrame, MD.FittedFeatures]:
+    """Features of the raw project tables, and the fit with its catalog and code dictionary.
+
+    Categories become codes or one position per value (``one_hot``); numerics are
+    scaled by 'standard', 'minmax' or not at all (None). Each text keeps its
+    ``text_terms`` most frequent terms of up to ``max_n`` words. ``sample`` takes
+    that share of the projects, the first by id.
+    """
+    rows = project_rows(load_staged(spark, data_dir), max_n)
+    if sample is not None:
+        rows = SM.head_sample(rows, ["project_id"], sample).drop("position")
+    spec = replace(PROJECT_SPEC, one_hot=one_hot, scaling=scaling,
+                   text=tuple(replace(t, k=text_terms) for t in PROJECT_SPEC.text))
+    feats = MD.fit_features(rows, spec)
+    return feats.transform(rows).select("project_id", F.col("label").cast("long"), "features"), feats
+
+
+def build_project_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Raw project tables to (project_id, label, features): codes, scaled numerics, tags, TF-IDF.
+
+    Takes the options of :func:`fit_project_features`.
+    """
+    return fit_project_features(spark, data_dir, **options)[0]
 
 
 def features_from_staged(spark: SparkSession, data_dir: str, drop_n: int | None = None,

@@ -44,17 +44,15 @@ PROJECT_SPEC = MD.FeatureSpec(
 DEFAULT_PARAMS = MD.BoostParams(num_trees=60, max_depth=2, learning_rate=0.1, min_rows_per_leaf=20)
 
 
-def with_text_tokens(df: DataFrame) -> DataFrame:
-    """Add cleaned-essay and need-statement token arrays (row-local)."""
-    return df.withColumns({
-        "essay_toks": X.tokens(X.clean_text("project_essay")),
-        "need_toks": X.tokens(X.clean_text("project_need_statement")),
-    })
+def with_text_tokens(df: DataFrame, max_n: int = 1) -> DataFrame:
+    """Add cleaned-essay and need-statement arrays of terms of up to ``max_n`` words (row-local)."""
+    terms = lambda column: X.ngram_range(X.tokens(X.clean_text(column)), max_n)
+    return df.withColumns({"essay_toks": terms("project_essay"), "need_toks": terms("project_need_statement")})
 
 
-def project_rows(staged: DataFrame) -> DataFrame:
-    """Model rows: staged columns, a double label and token arrays."""
-    return with_text_tokens(staged.withColumn("label", F.col(LABEL).cast("double")))
+def project_rows(staged: DataFrame, max_n: int = 1) -> DataFrame:
+    """Model rows: staged columns, a double label and arrays of terms."""
+    return with_text_tokens(staged.withColumn("label", F.col(LABEL).cast("double")), max_n)
 
 
 def split_projects(spark: SparkSession, data_dir: str, seed: int = SEED):
@@ -88,13 +86,16 @@ def _write_json(spark: SparkSession, path: str, payload: dict) -> None:
 
 
 def train_and_save(spark: SparkSession, data_dir: str, seed: int = SEED,
-                   params: MD.BoostParams = DEFAULT_PARAMS):
+                   params: MD.BoostParams = DEFAULT_PARAMS, weighting: str | None = None):
     """Split, fit on training rows, save the model with its encoders, score the test rows.
 
+    ``weighting`` ('balanced' or 'fixed') weighs the classes while training.
     Returns (test scores, saved model path, hold-out AUC).
     """
     train, test = split_projects(spark, data_dir, seed)
-    feats, clf = fit_model(train, params)
+    if weighting:
+        train = SM.class_weights(train, "label", weighting)
+    feats, clf = fit_model(train, params, weight_col="weight" if weighting else None)
     model = scoring_model(feats, clf)
     out = run_dir(spark, "funding_model")
     model.save(f"{out}/model")
@@ -110,10 +111,9 @@ def train_funding_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("project_id", F.col("label").cast("long"), "probability")
 
 
-def score_live_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every live project with the saved funding model, reloaded unchanged."""
-    _, path, _ = train_and_save(spark, data_dir)
-    model = PipelineModel.load(path)
+def score_live_projects(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every live project with the model saved at ``model_path``, or with one trained now."""
+    model = PipelineModel.load(model_path or train_and_save(spark, data_dir)[1])
     t = read_tables(spark, data_dir, *PROJECT_TABLES)
     live = prepared_projects(t["projects"], t["teachers"], t["schools"], t["resources"],
                              resolved=False)

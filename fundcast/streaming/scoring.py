@@ -30,7 +30,7 @@ def score_stream(spark: SparkSession, data_dir: str, model_path: str, root: str,
     return current_rows(spark, root, ("id",), SCORE_SCHEMA)
 
 
-def score_open_applications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the application model, then score open applications read as a stream."""
-    path, _, _, _ = fit_legacy(spark, data_dir)
+def score_open_applications_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score open applications read as a stream, with the model saved at ``model_path`` or one trained now."""
+    path = model_path or fit_legacy(spark, data_dir)[0]
     return score_stream(spark, data_dir, path, run_dir(spark, "open_scores"))

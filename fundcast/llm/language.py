@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundcast.llm.chosen import few_texts
+
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 15
 #: Features of a word; shorter words repeat the last one at no weight.
@@ -147,12 +149,10 @@ def train(texts: list[tuple[str, str]], steps: int = 200, batch: int = 128, leng
 
 
 def training_sample(docs: DataFrame, rows: int, lang_col: str = "lang", text_col: str = "text") -> list[tuple[str, str]]:
-    """At most ``rows`` labelled texts, chosen by their hash, in equal numbers for each language."""
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(text_col, lang_col)
-    languages = [row[0] for row in labelled.select(lang_col).distinct().sort(lang_col).limit(rows).collect()]
-    key = F.xxhash64(text_col)
-    chosen = [labelled.where(F.col(lang_col) == language).sort(key).limit(max(1, rows // len(languages))) for language in languages]
-    return [tuple(row) for part in chosen for row in part.collect()]
+    """At most ``rows`` different labelled texts, equally many for each language, but one at least."""
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("kind"))
+    languages = labelled.select("kind").distinct().count()
+    return few_texts(labelled, max(1, rows // max(1, languages)))
 
 
 def identify(docs: DataFrame, field: LanguageField, text_col: str = "text") -> DataFrame:

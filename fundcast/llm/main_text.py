@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundcast.llm.chosen import few_texts
 from fundcast.llm.html_blocks import Block, blocks
 
 #: Elements around main text, and its leaves.
@@ -176,9 +177,9 @@ def train(texts: list[str], steps: int = 220, batch: int = 48, rate: float = 0.0
 
 
 def sample_texts(pages: DataFrame, rows: int, html_col: str = "html") -> list[str]:
-    """Block texts of at most ``rows`` pages, chosen by their hash."""
-    chosen = pages.where(F.col(html_col).isNotNull()).select(html_col).sort(F.xxhash64(html_col)).limit(rows).collect()
-    return [block.text for row in chosen for block in blocks(row[0])]
+    """Block texts of at most ``rows`` different pages."""
+    held = pages.where(F.col(html_col).isNotNull()).select(F.lit("page").alias("kind"), F.col(html_col).alias("text"))
+    return [block.text for html, _ in few_texts(held, rows) for block in blocks(html)]
 
 
 def extract(pages: DataFrame, model: BlockLabeller, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -2,15 +2,17 @@
 
 A vector is rotated by three rounds of random signs and a fast Hadamard
 transform; its hash is the axis it then lies closest to, with the sign. A bucket
-joins the hashes of two rotations. Each vector also enters the buckets of its
-next-best axes, so close vectors meet even where a rotation parts them. Pairs
-that met are verified by their cosine in double precision.
+joins the hashes of three rotations, so that it stays small as the table grows.
+Each vector also enters the buckets of its second-best axes, so close vectors meet
+even where a rotation parts them. Pairs that met are verified by their cosine in
+double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -22,9 +24,9 @@ from fundcast.llm.components import components
 from fundcast.sources.storage import cut_lineage
 
 TABLES = 8
-ROTATIONS = 2
-#: For each probe, which of a rotation's best axes it takes.
-PROBES = ((0, 0), (0, 1), (1, 0), (1, 1), (0, 2), (2, 0))
+ROTATIONS = 3
+#: For each probe, whether it takes the best axis (0) or the second-best (1) of each rotation.
+PROBES = tuple(product((0, 1), repeat=ROTATIONS))
 SEED = 7
 
 
@@ -55,10 +57,14 @@ def buckets(vectors: np.ndarray) -> np.ndarray:
     best = []
     for signs in _signs(size):
         turned = rotate(padded, signs)
-        axes = np.argsort(-np.abs(turned), axis=1)[:, :3]
+        axes = np.argsort(-np.abs(turned), axis=1)[:, :2]
         best.append(2 * axes + (np.take_along_axis(turned, axes, axis=1) < 0))
-    found = [(table * 2 * size + best[ROTATIONS * table][:, first]) * 2 * size + best[ROTATIONS * table + 1][:, second]
-             for table in range(TABLES) for first, second in PROBES]
+    found = []
+    for table, probe in product(range(TABLES), PROBES):
+        bucket = np.full(count, table)
+        for rotation, choice in enumerate(probe, ROTATIONS * table):
+            bucket = bucket * 2 * size + best[rotation][:, choice]
+        found.append(bucket)
     return np.stack(found, axis=1)
 
 

@@ -1,8 +1,11 @@
 """Split web pages into leaf blocks: runs of text between block-level tags.
 
 Each block has the words of its tag path: the names, classes, ids and roles of
-all elements that hold it. Comments, scripts and styles are no text. Inline tags
-leave a block whole, and a line break is white space.
+all elements that hold it. Comments, scripts, styles, drawings and the page's title
+are no text. Inline tags leave a block whole, and a line break is white space.
+
+The tags of a page's head and body may be missing. All that a head may hold is no
+text anyway, so the head needs no end: what else follows it belongs to the body.
 """
 
 from __future__ import annotations
@@ -11,9 +14,18 @@ import html
 import re
 from typing import NamedTuple
 
+#: Attributes of a tag, up to its end.
+INSIDE = r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+"
+#: What follows the name in a tag that closes itself; a slash that ends an unquoted value belongs to the value.
+CLOSED = rf"(?:/>|\b{INSIDE}>(?<=[\s\"']/>))"
+#: Tags that can't stand in a drawing, so they end one whose end tag is missing.
+LEAVING = (r"</?(?:b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small|span"
+           r"|strike|strong|sub|sup|table|tt|u|ul|var)\b")
+DRAWING = rf"(?:[^<]+|<!--.*?(?:-->|\Z)|<foreignObject(?:{CLOSED}|\b.*?(?:</foreignObject\s*>|\Z))|(?!</svg\b|{LEAVING})<)*+(?:</svg\s*>)?"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head|iframe|object|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?:{CLOSED}|\b[^>]*>{DRAWING})"
+    rf"|<(script|style|template|noscript|title|iframe|object|select|textarea)(?:{CLOSED}|\b[^>]*>.*?(?:</\1\s*>|\Z))"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({INSIDE})>|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -54,6 +66,8 @@ def blocks(page: str | None) -> list[Block]:
         if tag in INLINE or tag == "br":
             continue
         close_block()
+        if tag == "head":
+            continue
         if mark[2]:
             if any(tag == name for name, _ in open_tags):
                 while open_tags.pop()[0] != tag:

@@ -24,13 +24,13 @@ from fundcast.llm.chosen import few_texts
 
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 15
-#: Features of a word; shorter words repeat the last one at no weight.
-WIDTH = 16
 UNKNOWN = "und"
 #: Least score and message, so products stay above the smallest float.
 TINY = 1e-12
 #: Words whose scores a worker remembers; it forgets all of them beyond this.
 REMEMBERED = 400_000
+#: New words that are scored at once.
+NEW_AT_ONCE = 20_000
 #: Words that are decoded at once, so memory doesn't depend on the number of texts.
 AT_ONCE = 200_000
 
@@ -40,8 +40,13 @@ def features(word: str) -> list[int]:
     edged = f"<{word}>"
     found = ["w" + word, *("p" + word[:n] for n in (1, 2, 3)), *("s" + word[-n:] for n in (1, 2, 3))]
     found += [edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1)]
-    ids = [1 + crc32(f.encode()) % (FEATURES - 1) for f in found[:WIDTH]]
-    return ids + [0] * (WIDTH - len(ids))
+    return [crc32(f.encode()) % FEATURES for f in found]
+
+
+def summed(weights: np.ndarray, words: list[list[int]]) -> np.ndarray:
+    """The sum of the weights of each word's features; words may have any number of them, but one at least."""
+    starts = np.cumsum([0, *map(len, words[:-1])])
+    return np.add.reduceat(weights[np.fromiter(chain.from_iterable(words), int)], starts)
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +85,8 @@ class LanguageField:
         """A row of positive scores for each word; new words are scored together and remembered."""
         new = [word for word in dict.fromkeys(words) if word not in self.places]
         if new:
-            raw = self.weights[np.array([features(word.lower()) for word in new])].sum(axis=1)
+            parts = (new[at : at + NEW_AT_ONCE] for at in range(0, len(new), NEW_AT_ONCE))
+            raw = np.concatenate([summed(self.weights, [features(word.lower()) for word in part]) for part in parts])
             self.places.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
             self.scores = np.concatenate([self.scores, np.exp(raw - raw.max(axis=1, keepdims=True)) + np.float32(TINY)])
         return self.scores[np.fromiter(map(self.places.__getitem__, words), int, len(words))]
@@ -115,7 +121,7 @@ def train(texts: list[tuple[str, str]], steps: int = 200, batch: int = 128, leng
         words = WORD.findall(text.lower())
         if words:
             docs[code[language]].append(np.array([known.setdefault(word, len(known)) for word in words]))
-    table = np.array([*map(features, known)]).reshape(-1, WIDTH)
+    table = [*map(features, known)]
     usable = [i for i, own in enumerate(docs) if own]
     weights, moves = np.zeros((FEATURES, len(languages))), np.zeros((len(languages), len(languages)))
     moments = [np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)]
@@ -130,17 +136,18 @@ def train(texts: list[tuple[str, str]], steps: int = 200, batch: int = 128, leng
                 start = rng.integers(max(1, len(doc) - half + 1))
                 words[part : part + length - half, column] = np.resize(doc[start : start + half], length - half)
                 truth[part : part + length - half, column] = language
-        used = table[words]
-        raw = weights[used].sum(axis=2)
+        own, place = np.unique(words.ravel(), return_inverse=True)
+        used = [table[word] for word in own]
+        raw = summed(weights, used)[place].reshape(length, batch, -1)
         scores, power = np.exp(raw - raw.max(axis=2, keepdims=True)) + TINY, np.exp(moves)
         marginals, behind = forward_backward(scores, power, np.full(batch, length))
         # Expected transitions: what reached a step, times the move, times what follows.
         before = marginals[:-1] / np.maximum((behind[1:] * scores[1:]) @ power.T, 1e-30)
         expected = np.einsum("tbi,tbj->ij", before, behind[1:] * scores[1:]) * power
         gold = np.eye(len(languages))[truth]
-        slope = np.zeros_like(weights)
-        np.add.at(slope, used.reshape(-1, WIDTH), np.repeat((gold - marginals).reshape(-1, 1, len(languages)), WIDTH, axis=1))
-        slope[0] = 0
+        slope, by_word = np.zeros_like(weights), np.zeros((len(own), len(languages)))
+        np.add.at(by_word, place, (gold - marginals).reshape(-1, len(languages)))
+        np.add.at(slope, np.fromiter(chain.from_iterable(used), int), np.repeat(by_word, [*map(len, used)], axis=0))
         for value, moment, gradient in ((weights, moments[0], slope), (moves, moments[1], np.einsum("tbi,tbj->ij", gold[:-1], gold[1:]) - expected)):
             gradient = gradient / batch - 1e-4 * value
             moment += gradient**2

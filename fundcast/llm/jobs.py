@@ -53,7 +53,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credentials in all documents; ``n_live`` counts those that stay with few owners."""
+    """Credentials in all documents; ``n_live`` counts those that stay with few owners and documents."""
     found = secret_scan.scan(documents(spark, data_dir))
     kind = lambda name: F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long")
     certain = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.CERTAIN))

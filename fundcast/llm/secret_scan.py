@@ -2,8 +2,9 @@
 
 Patterns give candidate spans. Each candidate's hash is counted over the whole
 corpus by distinct repositories and owners: a value that many owners share is an
-example from documentation, one that stays with its owner looks live. Strings
-that only look random are reported in the second case alone.
+example from documentation, and so is one that a single owner copies into many
+repositories; one that stays in few places looks live. Strings that only look
+random are reported in the last case alone.
 
 Everything is expressed in Spark SQL functions. Spark's regular-expression
 functions return strings, not places, so matches are fenced with private-use
@@ -64,18 +65,20 @@ def ownership(found: DataFrame, repo_col: str, owner_col: str) -> DataFrame:
     return owners.groupBy("secret").agg(F.sum("repos").alias("n_repos"), F.count("owner").alias("n_owners"))
 
 
-def scan(docs: DataFrame, most_owners: int = 2, repo_col: str = "doc_id", owner_col: str = "source", text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, most_owners: int = 2, most_repos: int = 10, repo_col: str = "doc_id", owner_col: str = "source", text_col: str = "text") -> DataFrame:
     """Per input row: repository, owner, ``text_key`` (hash of the text) and ``spans``.
 
     A span has ``start``, ``rank``, ``end``, ``kind``, ``secret`` (SHA-256 of the value)
-    and ``live``: whether at most ``most_owners`` owners hold the value. Kinds outside
+    and ``live``: whether at most ``most_owners`` owners and ``most_repos`` repositories
+    hold the value. Kinds outside
     :data:`CERTAIN` are reported only if live and outside all certain spans. A null or
     empty text has no spans; null repositories and owners aren't counted.
     """
     found = docs.select(F.col(repo_col).alias("repo"), F.col(owner_col).alias("owner"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("text_key"),
                         candidates(F.col(text_col)).alias("spans"))
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
-    live = ownership(found, "repo", "owner").select("secret", (F.col("n_owners") <= most_owners).alias("live"))
+    few = (F.col("n_owners") <= most_owners) & (F.col("n_repos") <= most_repos)
+    live = ownership(found, "repo", "owner").select("secret", few.alias("live"))
     spans = found.where(F.size("spans") > 0).select("row", F.inline("spans")).join(live, "secret")
     judged = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "secret", "live"))).alias("judged"))
     certain = F.filter("judged", lambda s: s["kind"].isin(*CERTAIN))

@@ -72,3 +72,14 @@ def test_dimension_report_levels_sum_to_rows(spark):
     sums = {r["dimension"]: r["s"] for r in rep.groupBy("dimension").agg(F.sum("n").alias("s")).collect()}
     assert sums == {"t": 3, "y": 3}
     assert {r["level"] for r in rep.where("dimension = 'y'").collect()} == {"2016", "2017"}
+
+
+def test_share_report_spreads_its_keys_over_tasks(spark):
+    rows = [(f"v{i:03}" if i else None, 2.0) for i in range(300) for _ in range(1 + i % 3)]
+    out = P.share_report(spark.createDataFrame(rows, "vendor string, cost double"), "vendor", "cost")
+    got = out.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in got}) > 1
+    ranked = sorted(got, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ranked] == list(range(1, 301))
+    assert ranked == sorted(got, key=lambda r: (-r["rows"], r["vendor"] is None, r["vendor"]))
+    assert all(r["row_share"] == r["rows"] / 600 and r["cost_share"] == r["line_cost"] / 1200 for r in got)

@@ -8,11 +8,12 @@ tables equal the batch reports over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundcast.operators.rollup import contributor_profile
+from fundcast.operators.sampling import running_sum_before
 from fundcast.sources.storage import run_dir
 from fundcast.sources.tables import SCHEMAS, read_table, table_path
 from fundcast.streaming.upsert import (
@@ -86,21 +87,27 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
+#: Leaves room for sums of sums without rounding.
+MONEY = T.DecimalType(17, 6)
+
+
 def funding_progress(events: DataFrame, projects: DataFrame) -> DataFrame:
     """Per project: donations, total, first and last time, and when the cost was first reached.
 
     The running sum follows received time, ties by donation id, so arrival
-    order never matters.
+    order never matters. It is added up in exact decimals, so the parts of a
+    project that different tasks sum give the same total as one task would.
     """
     ev = events.join(projects.select("project_id", "project_cost"), "project_id")
-    order = Window.partitionBy("project_id").orderBy("donation_received_date", "donation_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("__running", F.sum("donation_amount").over(order))
+    ev = ev.withColumn("__amount", F.col("donation_amount").try_cast(MONEY))
+    order = [F.col("donation_received_date").asc(), F.col("donation_id").asc()]
+    ev = running_sum_before(ev, ["project_id"], order, "__amount", "__before")
+    missing = F.col("project_cost").try_cast(MONEY) - F.col("__amount")
     return ev.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("donations"), F.sum("donation_amount").alias("total_amount"),
         F.min("donation_received_date").alias("first_at"),
         F.max("donation_received_date").alias("last_at"),
-        F.min(F.when(F.col("__running") >= F.col("project_cost"), F.col("donation_received_date")))
+        F.min(F.when(F.col("__before") >= missing, F.col("donation_received_date")))
         .alias("reached_at"))
 
 

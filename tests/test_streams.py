@@ -71,3 +71,16 @@ def test_moved_project_appears_once_and_emptied_month_goes(spark, sf001, tmp_pat
     rows = INC.read_incremental(spark, root)
     assert before == rows.count() == rows.select("project_id").distinct().count() > 0
     assert {r[0] for r in rows.select("project_posted_month").distinct().collect()} == {"Mar"}
+
+
+def test_cost_reached_to_the_cent(spark):
+    rows = [("a", "p", 0.7, 1), ("b", "p", 0.1, 2), ("c", "p", 0.1, 3), ("d", "p", None, 4), ("e", "q", 0.1, 1)]
+    events = spark.createDataFrame(rows, "donation_id string, project_id string, donation_amount double, day int") \
+        .selectExpr("*", "make_timestamp_ntz(2018, 1, day, 0, 0, 0) AS donation_received_date")
+    projects = spark.createDataFrame([("p", 0.9), ("q", 5.0)], "project_id string, project_cost double")
+    got = {r["project_id"]: r for r in D.funding_progress(events, projects).collect()}
+    assert got["p"]["donations"] == 4 and got["p"]["reached_at"].day == 3 and got["q"]["reached_at"] is None
+
+
+def test_funding_progress_stream_equals_batch(spark, sf001):
+    assert_same(D.project_funding_progress_stream(spark, sf001).collect(), duck(sf001, D.PROJECT_FUNDING_PROGRESS_SQL))

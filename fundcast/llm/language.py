@@ -10,6 +10,7 @@ the one with the largest share of its words.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
@@ -22,7 +23,9 @@ from pyspark.sql import types as T
 
 from fundcast.llm.chosen import few_texts
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Fractions, circled and Roman numerals and their like, which regular expressions count among word characters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 FEATURES = 1 << 15
 UNKNOWN = "und"
 #: Least score and message, so products stay above the smallest float.
@@ -165,15 +168,15 @@ def training_sample(docs: DataFrame, rows: int, lang_col: str = "lang", text_col
 def identify(docs: DataFrame, field: LanguageField, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the share of the text's words in that language.
 
-    A null text, or one without letters, is ``und`` with score 0. Whole texts are read;
-    no other column is.
+    A null text, or one without letters, is ``und`` with score 0; so is every text if the
+    field has learned no language. Whole texts are read; no other column is.
     """
     model = docs.sparkSession.sparkContext.broadcast((field.languages, field.weights, field.moves))
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         held = LanguageField(*model.value)
         for texts in batches:
-            words = [WORD.findall(text or "") for text in texts]
+            words = [WORD.findall(text or "") if held.languages else [] for text in texts]
             out = [(UNKNOWN, 0.0)] * len(words)
             waiting: list[int] = []
             by_length = sorted((i for i, own in enumerate(words) if own), key=lambda i: -len(words[i]))

@@ -27,6 +27,8 @@ CAPACITY = 4096
 #: Words whose ids a worker remembers; it forgets all of them beyond this.
 REMEMBERED = 600_000
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
+#: Items that a task gathers before it packs them.
+AT_ONCE = 200_000
 #: Underfull bins that one task packs in a merge round.
 BINS_PER_TASK = 8_000
 BINS = "size int, members array<long>, offsets array<int>"
@@ -36,16 +38,18 @@ class _WordIds(dict):
     """Ids of a word as unsigned little-endian 32-bit integers, worked out when first asked for.
 
     Letters and the punctuation after them are tokenized apart, and plain letters in
-    lower case, as the vocabulary does itself; so fewer different words remain.
+    lower case, as the vocabulary does itself; so fewer different words remain. A word
+    whose letters the vocabulary takes to pieces, such as accents, stays whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(PUNCTUATION)
-        if letters != word and letters.isalpha():
+        if letters != word and (letters.isascii() or self.normalize(letters).isalpha()) and letters.isalpha():
             found = self[letters] + self[word[len(letters) :]]
         elif word.isascii() and word.isalpha() and not word.islower():
             found = self[word.lower()]
@@ -123,8 +127,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, spare: int = 16, size_col:
     All columns of the pieces are kept; an empty table stays empty.
     """
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, count = [], 0
         for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= AT_ONCE:
+                yield pd.concat(held, ignore_index=True)
+                held, count = [], 0
+        if held:
+            yield pd.concat(held, ignore_index=True)
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in gathered(batches):
             sizes, members, offsets = batch["size"].to_numpy(), batch["members"].tolist(), batch["offsets"].tolist()
             rows = []
             for chosen in best_fit(sizes, capacity):

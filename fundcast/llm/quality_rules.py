@@ -69,8 +69,10 @@ def measure(text: str | None) -> tuple[int, ...]:
 def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` with a ``ledger`` struct: the measurements and ``failures``, one bit per rule.
 
-    Works row by row: ids may be null or repeat. A null or empty text has no words.
+    Works row by row: ids may be null or repeat. A null or empty text has no words. A column
+    of ``docs`` that is named ``ledger`` itself gives way.
     """
+    docs = docs.drop("ledger")
 
     values = struct_udf(lambda: measure, MEASURES)(F.col(text_col))
     bits = [F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for bit, condition in enumerate(RULES.values())]
@@ -92,6 +94,12 @@ def passes(policy: str):
     return F.col("ledger.failures").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def passing(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
+    """The rows and columns of ``docs`` that fail no rule of the policy; repeated rows are judged alike."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("whole"), docs[text_col].alias("text"))
+    return ledger(rows).where(passes(policy)).select("whole.*")
+
+
 def ablations(ledgers: DataFrame, policy: str) -> DataFrame:
     """One row per rule of the policy: documents that fail it, and those that fail nothing else.
 

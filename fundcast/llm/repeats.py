@@ -3,7 +3,7 @@
 The order of all suffixes puts equal strings side by side, but a corpus has as
 many suffixes as bytes. Here each text offers few starting points, chosen by its
 content, so that equal strings offer the same ones: the smallest hash in every
-stretch of ``SPREAD`` bytes. A point stands for the windows that chose it. It is
+stretch of :func:`spread` bytes. A point stands for the windows that chose it. It is
 compared by two names, hashes of what all its windows share (the core) and of all
 they cover (the block).
 
@@ -37,12 +37,13 @@ from pyspark.sql import types as T
 from fundcast.sources.storage import cut_lineage
 
 LEAST = 400
-SPREAD = 128
 GRAM = 12
 #: Entries of one core that a task sends; with more blocks than that, it knows the core to be repeated.
 SENT = 2
 #: Points or windows that a task sorts into one run.
-RUN = 2_000_000
+RUN = 500_000
+#: Entries that meet in one merging group, about; more entries make more groups.
+GROUP = 250_000
 
 BASE = 0x9E3779B97F4A7C15 | 5
 _U = np.uint64
@@ -74,22 +75,28 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _U(29))
 
 
-def points(names: Names, least: int = LEAST, spread: int = SPREAD) -> tuple[np.ndarray, ...]:
+def spread(least: int) -> int:
+    """The stretch that offers one starting point: two fifths of a string, so that its windows share a long core."""
+    return 2 * least // 5
+
+
+def points(names: Names, least: int) -> tuple[np.ndarray, ...]:
     """Core names, block names, and first and last window of each point of a text of ``least`` bytes or more."""
+    stretch = spread(least)
     size = len(names.sums) - 1
     count = size - least + 1  # windows
-    grams = count + spread - 1
+    grams = count + stretch - 1
     order = (names.of(slice(0, grams), slice(GRAM, GRAM + grams)) & _U(0xFFFFFFFF00000000)) | (_U(0xFFFFFFFF) - np.arange(grams, dtype=_U))
     width = 1
-    while width < spread:  # the smallest of each stretch, by doubling
-        step = min(width, spread - width)
+    while width < stretch:  # the smallest of each stretch, by doubling
+        step = min(width, stretch - width)
         order = np.minimum(order[:-step], order[step:])
         width += step
     chosen = (_U(0xFFFFFFFF) - (order & _U(0xFFFFFFFF))).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     last = np.concatenate([first[1:], [count]]) - 1
     at = chosen[first]
-    core = names.of(at, at + least - spread + 1)
+    core = names.of(at, at + least - stretch + 1)
     place = ((at - first) * 4096 + (last - first)).astype(_U)
     return core, mixed(names.of(first, last + least) + place * _U(0xD6E8FEB86659FD93)), first, last
 
@@ -214,7 +221,7 @@ def _local(run: Run) -> tuple[pd.DataFrame, Run]:
     return known, Run(run.core[kept], **fields)
 
 
-def _send(named: Callable, buckets: int) -> Callable:
+def _send(named: Callable, least: int, buckets: int) -> Callable:
     """A task that names its texts, and sends sorted runs by range of names; bucket -1 holds what it has settled."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,15 +248,15 @@ def _send(named: Callable, buckets: int) -> Callable:
         for batch in batches:
             for value in zip(*(batch[c] for c in batch.columns), strict=True):
                 raw = (value[0] or "").encode()
-                if len(raw) < LEAST:
+                if len(raw) < least:
                     continue
                 key = xxhash.xxh64_intdigest(raw, seed=42)
                 key -= (key >> 63) << 64
                 if key in seen:
-                    seen[key] = len(raw) - LEAST
+                    seen[key] = len(raw) - least
                     continue
                 seen[key] = -1
-                held.append((*(own := named(Names(raw), *value[1:])), np.full(len(own[0]), key, np.int64)))
+                held.append((*(own := named(Names(raw), least, *value[1:])), np.full(len(own[0]), key, np.int64)))
                 count += len(own[0])
                 if count >= RUN:
                     yield from flush()
@@ -301,33 +308,37 @@ def _settle(runs: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([_joined(pd.concat(found)), *(_rows(run, np.array(at, int), False) for run, at in zip(held, closer, strict=True))])
 
 
-def _sorted(rows: DataFrame, named: Callable) -> DataFrame:
-    buckets = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(rows.mapInPandas(_send(named, buckets), SENT_RUNS).groupBy("bucket").applyInPandas(_settle, FOUND))
+def _sorted(rows: DataFrame, named: Callable, least: int, entries: int) -> DataFrame:
+    """What merging tells of the ``entries`` (at most) that ``named`` makes of the rows' texts."""
+    buckets = max(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-entries // GROUP))
+    return cut_lineage(rows.mapInPandas(_send(named, least, buckets), SENT_RUNS).groupBy("bucket").applyInPandas(_settle, FOUND))
 
 
-def _each_window(names: Names, spans: list) -> tuple[np.ndarray, ...]:
+def _each_window(names: Names, least: int, spans: list) -> tuple[np.ndarray, ...]:
     first = np.unique(np.concatenate([np.arange(span["first"], span["last"] + 1) for span in spans]))
-    return names.of(first, first + LEAST), np.zeros(len(first), _U), first, first
+    return names.of(first, first + least), np.zeros(len(first), _U), first, first
 
 
-def repeated_windows(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Per distinct text that has any: ``key`` (its XXH64) and ``windows``, the ranges of starts of repeated 400-byte strings.
+def repeated_windows(docs: DataFrame, least: int = LEAST, text_col: str = "text") -> DataFrame:
+    """Per distinct text that has any: ``key`` (its XXH64) and ``windows``, the ranges of starts of repeated ``least``-byte strings.
 
     Texts are UTF-8 bytes; strings never cross texts, and may overlap. Names have 64 bits or more.
     """
-    texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= LEAST)
-    found = _sorted(texts, points)
-    closer = found.where("NOT settled").groupBy(F.col("text").alias("key")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    again = _sorted(texts.join(closer, F.xxhash64("text") == F.col("key")).select("text", "spans"), _each_window)
+    texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= least)
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
+    found = _sorted(texts, points, least, 2 * size // spread(least))
+    unclear = found.where("NOT settled")
+    windows = unclear.agg(F.coalesce(F.sum(F.expr("CAST(last - first + 1 AS long)")), F.lit(0))).first()[0]
+    closer = unclear.groupBy(F.col("text").alias("key")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    again = _sorted(texts.join(closer, F.xxhash64("text") == F.col("key")).select("text", "spans"), _each_window, least, windows)
     every = found.unionByName(again).where("settled").select(F.col("text").alias("key"), "first", "last").distinct()
     return every.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
 
 
-def removed_spans(windows: list | None) -> list[tuple[int, int]]:
+def removed_spans(windows: list, least: int = LEAST) -> list[tuple[int, int]]:
     """Maximal byte ranges that the windows cover, end exclusive."""
     spans: list[tuple[int, int]] = []
-    for first, end in sorted((w["first"], w["last"] + LEAST) for w in windows if w is not None) if windows is not None else ():
+    for first, end in sorted((w["first"], w["last"] + least) for w in windows):
         if spans and first <= spans[-1][1]:
             spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
         else:
@@ -340,42 +351,47 @@ def kept_bytes(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(raw[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
 
 
-def with_windows(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with ``windows``, null where no 400-byte string of the text occurs anywhere else."""
-    found = repeated_windows(docs, text_col)
-    return docs.join(found, F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col("key"), "left").drop("key")
-
+def _cut(docs: DataFrame, make: Callable[[bytes, list[tuple[int, int]]], tuple], made: str, least: int, text_col: str) -> DataFrame:
+    """``row`` (a row of ``docs``) and ``made``: what ``make`` gives for its text and removed spans, null if none is removed.
 
-def cut_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per input row: what removing all repeated 400-byte strings, first occurrences too, does to its text.
-
-    ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` of the
-    remaining bytes. Null texts are empty; ids may be null or repeat.
+    Only texts that lose something leave the JVM.
     """
+    names = [field.split()[0] for field in made.split(", ")]
 
-    def digests(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, windows in batches:
-            rows = []
-            for text, own in zip(texts, windows, strict=True):
-                raw, spans = (text or "").encode(), removed_spans(own)
-                rows.append((len(raw), sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept_bytes(raw, spans)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            rows = [(None,) * len(names) if own is None else make(text.encode(), removed_spans(own, least)) for text, own in zip(texts, windows, strict=True)]
+            yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    made = F.pandas_udf(digests, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    found = with_windows(docs.select(F.col(id_col), F.col(text_col)), text_col)
-    return found.select(id_col, made(F.col(text_col), F.col("windows")).alias("made")).select(id_col, "made.*")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("key"))
+    found = rows.join(repeated_windows(docs, least, text_col), "key", "left")
+    repeats = F.col("windows").isNotNull()
+    return found.select("row", F.when(repeats, F.pandas_udf(apply, made)(F.when(repeats, F.col("row")[text_col]), "windows")).alias("made"))
 
 
-def cut_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows and columns of ``docs`` with all repeated 400-byte strings cut from the texts.
+def cut_digests(docs: DataFrame, least: int = LEAST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per input row: what removing all repeated strings of ``least`` bytes, first occurrences too, does to its text.
 
-    Characters that a cut would split go as a whole.
+    ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` of the
+    remaining bytes. Null texts are empty; ids may be null or repeat. Repeated rows remove each other.
     """
 
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, windows in batches:
-            yield pd.Series([text if own is None else kept_bytes(text.encode(), removed_spans(own)).decode("utf-8", "ignore")
-                             for text, own in zip(texts, windows, strict=True)], dtype=object)
+    def digest(raw: bytes, spans: list[tuple[int, int]]) -> tuple:
+        return sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept_bytes(raw, spans)).hexdigest()
+
+    found = _cut(docs.select(F.col(id_col), F.col(text_col)), digest, "n_removed long, n_spans long, kept_sha256 string", least, text_col)
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    return found.select(F.col("row")[id_col].alias(id_col), F.octet_length(text).cast("long").alias("n_bytes"),
+                        *[F.coalesce(F.col("made")[c], F.lit(0).cast("long")).alias(c) for c in ("n_removed", "n_spans")],
+                        F.coalesce(F.col("made")["kept_sha256"], F.sha2(text.cast("binary"), 256)).alias("kept_sha256"))
+
 
-    found = with_windows(docs, text_col)
-    return found.withColumn(text_col, F.pandas_udf(cut, T.StringType())(F.col(text_col), F.col("windows"))).select(*docs.columns)
+def cut_texts(docs: DataFrame, least: int = LEAST, text_col: str = "text") -> DataFrame:
+    """The rows and columns of ``docs`` with all repeated strings of ``least`` bytes cut from the texts, first occurrences too.
+
+    Characters that a cut would split go as a whole. Null, empty and short texts stay as they are;
+    ids aren't looked at. An empty table stays empty.
+    """
+    found = _cut(docs, lambda raw, spans: (kept_bytes(raw, spans).decode("utf-8", "ignore"),), "text string", least, text_col)
+    text = F.when(F.col("made").isNull(), F.col("row")[text_col]).otherwise(F.col("made")["text"])
+    return found.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -13,7 +13,7 @@ characters, the text is split at the fences, and lengths add up to places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.sources.storage import cut_lineage
@@ -30,6 +30,8 @@ PATTERNS = (
 )
 #: Kinds that are reported whatever their frequency.
 CERTAIN = ("assign", "access", "hex")
+#: Parts of a text that are added up at once: appending to a long array copies it.
+PARTS = 256
 SPAN = "struct<start:int,rank:int,end:int,kind:string,secret:string>"
 
 
@@ -45,10 +47,18 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, least: int) -> Colu
         found = F.when(match & (F.length(value) >= least), F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.cast(f"array<{SPAN}>").alias("found"))
 
+    def some(state: Column, chunk: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("found"))
+        return F.transform(F.array(F.aggregate(chunk, start, step)), lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")))[0]
+
+    def chunks(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(PARTS)), lambda at: F.slice(parts, at, F.lit(PARTS)))
+
     none = F.array().cast(f"array<{SPAN}>")
     start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    # The lambda's variable keeps the fenced text from being made twice.
-    parts = F.transform(F.array(fenced), lambda x: F.when(x.contains(FENCE), F.aggregate(F.split(x, FENCE), start, step, lambda s: s["found"])).otherwise(none))
+    # A lambda's variable keeps what it stands for from being made twice.
+    parts = F.transform(F.array(fenced), lambda x: F.when(x.contains(FENCE), F.transform(F.array(F.split(x, FENCE)), lambda p: F.aggregate(
+        F.when(F.size(p) > PARTS, chunks(p)).otherwise(F.array(p)), start, some, lambda s: s["found"]))[0]).otherwise(none))
     return parts[0]
 
 
@@ -80,11 +90,13 @@ def scan(docs: DataFrame, most_owners: int = 2, most_repos: int = 10, repo_col:
     few = (F.col("n_owners") <= most_owners) & (F.col("n_repos") <= most_repos)
     live = ownership(found, "repo", "owner").select("secret", few.alias("live"))
     spans = found.where(F.size("spans") > 0).select("row", F.inline("spans")).join(live, "secret")
-    judged = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "secret", "live"))).alias("judged"))
-    certain = F.filter("judged", lambda s: s["kind"].isin(*CERTAIN))
-    added = F.filter("judged", lambda s: ~s["kind"].isin(*CERTAIN) & s["live"]
-                     & ~F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
-    judged = judged.select("row", F.sort_array(F.concat(certain, added)).alias("judged"))
+    certain = F.col("kind").isin(*CERTAIN)
+    by_start = Window.partitionBy("row")
+    before = F.max(F.when(certain, F.col("end"))).over(by_start.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min(F.when(certain, F.col("start"))).over(by_start.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumns({"clear": (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))})
+    judged = spans.where(certain | F.col("live") & F.col("clear")).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "secret", "live"))).alias("judged"))
     none = F.array().cast(judged.schema["judged"].dataType)
     return found.join(judged, "row", "left").select(F.col("repo").alias(repo_col), F.col("owner").alias(owner_col), "text_key", F.coalesce("judged", none).alias("spans"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -75,9 +76,21 @@ def test_repeated_strings(spark, nothing):
         gone = {at + k for at in range(len(r) - 399) if windows[r[at : at + 400]] > 1 for k in range(400)}
         assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(r), len(gone))
         assert got[i]["n_spans"] == sum(at - 1 not in gone for at in gone)
+        assert got[i]["kept_sha256"] == hashlib.sha256(bytes(b for at, b in enumerate(r) if at not in gone)).hexdigest()
     assert repeats.cut_texts(nothing).count() == 0
 
 
+def test_shared_passage_is_cut_from_both_texts(spark, corpus):
+    rng = random.Random(6)
+    words = lambda count: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(3, 6))) for _ in range(count))
+    passage, own = words(51), [words(80) for _ in range(4)]
+    docs = spark.createDataFrame([(0, f"{own[0]} {passage} {own[1]}"), (1, f"{passage} {own[2]}"), (2, own[3]), (3, None)], "key long, text string")
+    got = {r["key"]: r["text"] for r in repeats.cut_texts(docs, 200).collect()}
+    assert passage not in got[0] + got[1] and got[0].startswith(own[0]) and got[1].strip() == own[2]
+    assert (got[2], got[3]) == (own[3], None)
+    assert repeats.cut_texts(corpus, 200).columns == corpus.columns
+
+
 def test_merge_gives_order_and_common_names():
     rng = np.random.default_rng(1)
     runs, every = [], []

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.llm import bpe, embeddings, language, main_text, packing, quality_rules, repeats, resampling, secret_scan, simhash
+from fundcast.llm import bpe, embeddings, language, main_text, packing, quality_rules, repeats, resampling, secret_scan, simhash, toxicity
+from fundcast.llm.lexical_search import Index
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,7 +36,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdicts of all documents."""
-    rules = quality_rules.ledger(documents(spark, data_dir))
+    rules = quality_rules.ledger(documents(spark, data_dir).select("doc_id", "text"))
     return rules.select(
         "doc_id", *[f"ledger.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"), "ledger.failures")
@@ -66,6 +67,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_ROWS = 20_000
 LANGUAGE_ROWS = 800
 LAYOUT_PAGES = 200
+#: For each of the two labels.
+TOXICITY_ROWS = 1_500
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +92,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), field).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic all documents are, learned from at most ``TOXICITY_ROWS`` texts of each label outside the held-out quarter."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(F.col("doc_id").isNotNull() & ~held_out)
+    chosen = [labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").distinct().sort(F.xxhash64("doc_id")).limit(TOXICITY_ROWS) for toxic in (0, 1)]
+    docs = documents(spark, data_dir)
+    texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic").collect()
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), toxicity.train(sorted((row["text"], row["toxic"]) for row in texts)))
+    scored = scored.select("row.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark passage, to find where a benchmark has leaked into the corpus."""
+    return Index(documents(spark, data_dir)).search(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of all web pages, by a labeller trained on layouts with the texts of ``LAYOUT_PAGES`` pages."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")

@@ -14,29 +14,34 @@ from fundcast.llm import packing, quality_rules, repeats, secret_scan, simhash
 from fundcast.llm.jobs import documents, tokenizer_file
 from fundcast.sources.storage import run_dir
 
+PASSAGE = 200
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that fail no quality rule."""
-    return quality_rules.ledger(docs).where(quality_rules.passes("v1")).drop("ledger")
+    """Documents that fail no quality rule; null and empty texts have too few words."""
+    return quality_rules.passing(docs, "v1")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, that with the smallest id; texts without a word are one group."""
     return simhash.keep_one(docs)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the long strings that the corpus still repeats."""
-    return repeats.cut_texts(docs)
+    """Texts without the passages that the corpus still repeats; fifty words have more than ``PASSAGE`` bytes.
+
+    Short, empty and null texts stay as they are.
+    """
+    return repeats.cut_texts(docs, PASSAGE)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts with credentials masked."""
+    """Texts with credentials masked; null and empty texts stay as they are."""
     return secret_scan.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document piece in training sequences."""
+    """The place of every document piece in training sequences; a null or empty text is one piece of one token."""
     return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 

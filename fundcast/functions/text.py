@@ -139,6 +139,20 @@ def tag_counts(tags: Column) -> Column:
     )
 
 
+def term_counts(terms: Column) -> Column:
+    """Array of (term, count) structs in term order, one per distinct term of an array of any length; null gives none."""
+    none = F.array().cast("array<struct<term:string,count:long>>")
+
+    def counted(held: Column) -> Column:  # a sorted array: each term begins where it differs from the one before
+        first = F.filter(F.sequence(F.lit(1), F.size(held)), lambda i: (i == 1) | (F.get(held, i - 1) != F.get(held, i - 2)))
+        count = lambda at, next_at: (F.coalesce(next_at, F.size(held) + 1) - at).cast("long")
+        return F.transform(F.array(first), lambda starts: F.transform(starts, lambda at, i: F.struct(
+            F.get(held, at - 1).alias("term"), count(at, F.get(starts, i + 1)).alias("count"))))[0]
+
+    # A lambda's variable keeps the sorted array from being made more than once.
+    return F.transform(F.array(F.sort_array(terms)), lambda held: F.when(F.size(held) > 0, counted(held)).otherwise(none))[0]
+
+
 def word_count(c: Column | str) -> Column:
     """Number of white-space-separated words; null stays null."""
     return F.size(split_words(c))

@@ -108,8 +108,8 @@ def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
         if spec.one_hot:
             from pyspark.ml.feature import OneHotEncoder
             oh = [f"__oh_{c}" for c in spec.categorical]
-            # The indexer already gives unseen levels a position of their own.
-            stages.append(OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=False))
+            # The last index stands for values unseen in training; they get no position.
+            stages.append(OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=True))
             inputs += oh
         else:
             # A new expression drops the nominal metadata of the indexes.
@@ -136,7 +136,7 @@ def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
             inputs.append(f"__bag_{b.name}")
     fits: dict[str, TfidfFit] = {}
     for t in spec.text:
-        fit = fit_tfidf(train.select(spec.key, t.tokens_col), spec.key, t.tokens_col, t.k)
+        fit = fit_tfidf(train.select(t.tokens_col), t.tokens_col, t.k)
         fits[t.name] = fit
         tf, w, out = f"__tf_{t.name}", f"__w_{t.name}", f"__tfidf_{t.name}"
         if fit.terms:
@@ -155,7 +155,7 @@ def fit_features(train: DataFrame, spec: FeatureSpec) -> FittedFeatures:
         if spec.one_hot:
             indexer = model.stages[0]
             for c, labels in zip(spec.categorical, indexer.labelsArray):
-                names += [(f"{c}={v}", c) for v in labels] + [(f"{c}=__unseen__", c)]
+                names += [(f"{c}={v}", c) for v in labels]
         else:
             names += [(c, "category") for c in spec.categorical]
     names += [(c, "numeric") for c in spec.numeric]

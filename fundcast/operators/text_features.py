@@ -1,9 +1,9 @@
 """Vocabulary selection and TF-IDF, fitted as bounded state and applied row-locally.
 
-Fitting aggregates the corpus once: documents are exploded into terms and
-counted per (document, term) and then per term. Both aggregations combine
-map-side, so the shuffle carries distinct pairs, not every token. Only the top
-``k`` terms (a parameter, so a proven bound) return to the driver.
+Fitting aggregates the corpus once: terms are counted inside each row and then
+added up per term, map-side first, so the shuffle carries each task's distinct
+terms and no document. Only the top ``k`` terms (a parameter, so a proven bound)
+return to the driver.
 
 Applying the fit needs no shuffle: ``CountVectorizerModel.from_vocabulary``
 counts terms per row in the JVM, an element-wise product applies the IDF, and a
@@ -22,13 +22,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundcast.functions.text import term_counts
 
-def term_statistics(docs: DataFrame, key: str, terms_col: str) -> DataFrame:
-    """Per term: total occurrences and number of documents containing it."""
-    per_doc = (docs.select(key, F.explode(terms_col).alias("term"))
-                   .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+
+def term_statistics(docs: DataFrame, terms_col: str) -> DataFrame:
+    """Per term: total occurrences and number of rows containing it."""
+    per_doc = docs.select(F.inline(term_counts(F.col(terms_col))))
     return per_doc.groupBy("term").agg(
-        F.sum("tf").alias("corpus_count"),
+        F.sum("count").alias("corpus_count"),
         F.count(F.lit(1)).alias("doc_freq"),
     )
 
@@ -62,13 +63,13 @@ def smoothed_idf(n_docs: int, doc_freq: int) -> float:
     return math.log((1.0 + n_docs) / (1.0 + doc_freq)) + 1.0
 
 
-def fit_tfidf(docs: DataFrame, key: str, terms_col: str, k: int) -> TfidfFit:
+def fit_tfidf(docs: DataFrame, terms_col: str, k: int) -> TfidfFit:
     """Choose the top-``k`` vocabulary of ``terms_col`` and its IDF weights.
 
     ``N`` counts every document, empty ones included.
     """
     n_docs = docs.count()
-    vocab = top_terms(term_statistics(docs, key, terms_col), k).orderBy("position").collect()
+    vocab = top_terms(term_statistics(docs, terms_col), k).orderBy("position").collect()
     terms = tuple(r["term"] for r in vocab)
     dfs = tuple(int(r["doc_freq"]) for r in vocab)
     return TfidfFit(terms, dfs, tuple(smoothed_idf(n_docs, d) for d in dfs), n_docs)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from fundcast.operators import profile as P
 from fundcast.operators import rollup as R
+from fundcast.operators.quantiles import exact_percentiles
 from fundcast.plans.staging import (
     NUMERIC, STAGED_ROWS_SQL, TAG_COLUMNS, load_staged,
 )
-from fundcast.sources.storage import run_dir
+from fundcast.sources.storage import cut_lineage, run_dir
 from fundcast.sources.tables import RAW_TABLES, read_table, read_tables
 
 LABEL = "project_current_status"
@@ -286,6 +287,46 @@ CATEGORY_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
 FROM projects WHERE {c} IS NOT NULL GROUP BY {c}""" for c in PROJECT_CATEGORIES)
 
 
+PRICE_CHANGE = 0.2
+
+
+def vendor_price_drift(spark: SparkSession, data_dir: str, threshold: float = PRICE_CHANGE) -> DataFrame:
+    """Median unit price per vendor and posting year, for items that several vendors sell.
+
+    A year is compared with the calendar year before, so a vendor's gap year gives no change.
+    """
+    t = read_tables(spark, data_dir, "resources", "projects")
+    lines = t["resources"].select("project_id", F.col("resource_item_name").alias("item"), F.col("resource_vendor_name").alias("vendor"),
+                                  F.col("resource_unit_price").alias("price")).where("item IS NOT NULL AND vendor IS NOT NULL AND price IS NOT NULL")
+    lines = lines.join(t["projects"].select("project_id", F.year("project_posted_date").alias("posted_year")), "project_id")
+    # Lines with one item, vendor, year and price are alike: what follows works on their number.
+    cells = lines.groupBy("item", "vendor", "posted_year", "price").agg(F.count("*").alias("lines"))
+    several = cells.groupBy("item").agg((F.min("vendor") != F.max("vendor")).alias("several")).where("several").select("item")
+    cells = cut_lineage(cells.join(several, "item", "left_semi"))
+    years = cells.groupBy("vendor", "posted_year").agg(F.count_distinct("item").alias("items"), F.sum("lines").alias("lines"))
+    years = years.join(exact_percentiles(cells, "price", [0.5], ["median_unit_price"], ("vendor", "posted_year"), "lines"), ["vendor", "posted_year"])
+    earlier = years.select("vendor", (F.col("posted_year") + 1).alias("posted_year"), F.col("median_unit_price").alias("previous_median"))
+    rows = years.join(earlier, ["vendor", "posted_year"], "left")
+    change = F.when(F.col("previous_median") != 0, F.col("median_unit_price") / F.col("previous_median") - 1)
+    return rows.select("vendor", "posted_year", "items", "lines", "median_unit_price", "previous_median", change.alias("change"),
+                       F.coalesce(F.abs(change) > threshold, F.lit(False)).alias("flagged"))
+
+
+VENDOR_PRICE_DRIFT_SQL = f"""
+WITH l AS (
+  SELECT resource_item_name AS item, resource_vendor_name AS vendor, resource_unit_price AS price, year(project_posted_date)::INT AS posted_year
+  FROM resources JOIN projects USING (project_id)
+  WHERE resource_item_name IS NOT NULL AND resource_vendor_name IS NOT NULL AND resource_unit_price IS NOT NULL
+), k AS (SELECT item FROM l GROUP BY item HAVING count(DISTINCT vendor) > 1),
+y AS (SELECT vendor, posted_year, count(DISTINCT item)::BIGINT AS items, count(*)::BIGINT AS lines, median(price) AS median_unit_price
+      FROM l SEMI JOIN k USING (item) GROUP BY 1, 2),
+c AS (SELECT y.*, b.median_unit_price AS previous_median,
+             CASE WHEN b.median_unit_price <> 0 THEN y.median_unit_price / b.median_unit_price - 1 END AS change
+      FROM y LEFT JOIN y b ON y.vendor = b.vendor AND y.posted_year = b.posted_year + 1)
+SELECT *, coalesce(abs(change) > {PRICE_CHANGE}, false) AS flagged FROM c
+"""
+
+
 def vendor_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of resource rows and of line cost per vendor, ranked by rows."""
     r = read_table(spark, data_dir, "resources")

@@ -238,13 +238,13 @@ def _staged_essays(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,500 most frequent essay unigrams and bigrams over staged projects."""
     docs = _staged_essays(spark, data_dir).select("project_id", X.ngram_range(F.col("toks"), 2).alias("grams"))
-    vocab = TF.top_terms(TF.term_statistics(docs, "project_id", "grams"), NGRAM_VOCAB_SIZE)
+    vocab = TF.top_terms(TF.term_statistics(docs, "grams"), NGRAM_VOCAB_SIZE)
     return vocab.select("term", "corpus_count", "doc_freq", "position")
 
 
 def fit_essay_tfidf(spark: SparkSession, data_dir: str):
     docs = _staged_essays(spark, data_dir)
-    return docs, TF.fit_tfidf(docs, "project_id", "toks", ESSAY_VOCAB_SIZE)
+    return docs, TF.fit_tfidf(docs, "toks", ESSAY_VOCAB_SIZE)
 
 
 def tfidf_essays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,12 +261,12 @@ def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TOKENS_SQL = "regexp_extract_all(essay_clean, '[\\p{L}\\p{N}_]{2,}')"
-_ESSAYS_SQL = STAGED_ROWS_SQL + f"""
+ESSAYS_SQL = STAGED_ROWS_SQL + f"""
 , e AS (SELECT project_id, {clean_text_sql('project_essay')} AS essay_clean FROM staged)
 , tok AS (SELECT project_id, {_TOKENS_SQL} AS toks FROM e)
 """
 
-NGRAM_VOCABULARY_SQL = _ESSAYS_SQL + f"""
+NGRAM_VOCABULARY_SQL = ESSAYS_SQL + f"""
 , g AS (
   SELECT project_id, unnest(toks) AS term FROM tok
   UNION ALL
@@ -279,7 +279,7 @@ NGRAM_VOCABULARY_SQL = _ESSAYS_SQL + f"""
 SELECT term, corpus_count, doc_freq, (row_number() OVER (ORDER BY term COLLATE C) - 1)::INT AS position FROM topk
 """
 
-_VOCAB_SQL = _ESSAYS_SQL + f"""
+_VOCAB_SQL = ESSAYS_SQL + f"""
 , u AS (SELECT project_id, unnest(toks) AS term FROM tok)
 , stats AS (SELECT term, count(*) AS corpus_count, count(DISTINCT project_id)::BIGINT AS doc_freq FROM u GROUP BY term)
 , topk AS (SELECT * FROM stats ORDER BY corpus_count DESC, term COLLATE C LIMIT {ESSAY_VOCAB_SIZE})

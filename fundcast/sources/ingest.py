@@ -6,7 +6,8 @@ declared type. Bad rows go to a per-table quarantine with the reasons; every
 other row is written unchanged (repeats kept, nothing trimmed). Output tables
 are replaced as a whole on a rerun, so a rerun after a stop leaves exactly the
 same tables. Both Parquet and header CSV deliveries are accepted; CSV is read
-as text (multi-line values, quoted commas and quotes) and converted by name.
+as text (multi-line values, quoted commas and quotes), missing-value tokens as null,
+and converted by name.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundcast.functions.text import strip_ws
+from fundcast.sources.delimited import MISSING, read_delimited, read_texts, write_delimited
 from fundcast.sources.storage import run_dir
-from fundcast.sources.tables import RAW_TABLES, REQUIRED, SCHEMAS, table_path
+from fundcast.sources.tables import RAW_TABLES, REQUIRED, SCHEMAS, read_table, table_path
 
 COUNT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint"
 
@@ -25,9 +27,9 @@ COUNT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_q
 def read_delivered(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Raw delivered rows, every declared column present (missing ones as null)."""
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                    .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                    .csv(path))
+        raw = read_texts(spark, path)
+        key = schema.fields[0].name
+        raw = raw.select(*[F.col(c) if c == key else F.when(~F.col(c).isin(*MISSING), F.col(c)).alias(c) for c in raw.columns])
     else:
         raw = spark.read.parquet(path)
     present = set(raw.columns)
@@ -85,6 +87,13 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, data_dir, run_dir(spark, "ingest"))
 
 
+def projects_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project table after a handover as comma-separated files: written, and loaded with declared types."""
+    path = f"{run_dir(spark, 'handover')}/projects"
+    write_delimited(read_table(spark, data_dir, "projects"), path)
+    return read_delimited(spark, path, SCHEMAS["projects"], "project_id")
+
+
 def _ingest_sql() -> str:
     parts = []
     for t, schema in SCHEMAS.items():
@@ -99,3 +108,7 @@ def _ingest_sql() -> str:
 
 
 INGEST_RAW_TABLES_SQL = _ingest_sql()
+
+PROJECTS_CSV_HANDOVER_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {f.name} NOT IN {MISSING} THEN {f.name} END AS {f.name}" if isinstance(f.dataType, T.StringType) and f.name != "project_id" else f.name
+    for f in SCHEMAS["projects"].fields) + " FROM projects"

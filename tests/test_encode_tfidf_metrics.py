@@ -40,12 +40,12 @@ def test_scalers_population_deviation_and_constant(spark):
 def test_tfidf_example(spark):
     docs = spark.createDataFrame([("d1", "aa bb"), ("d2", "aa"), ("d3", "aa cc"), ("d4", "")],
                                  "k string, t string").select("k", X.tokens("t").alias("toks"))
-    fit = TF.fit_tfidf(docs, "k", "toks", 10)
+    fit = TF.fit_tfidf(docs, "toks", 10)
     idf = dict(zip(fit.terms, fit.idf))
     # Four documents (one empty): idf(aa) = ln(5/4) + 1.
     assert math.isclose(idf["aa"], math.log(5 / 4) + 1) and math.isclose(idf["bb"], math.log(5 / 2) + 1)
     three = docs.where("k != 'd4'")
-    fit3 = TF.fit_tfidf(three, "k", "toks", 10)
+    fit3 = TF.fit_tfidf(three, "toks", 10)
     assert [round(v, 6) for v in fit3.idf] == [1.0, 1.693147, 1.693147]
     long = TF.vector_long_form(TF.tfidf_vectors(three, "toks", fit3, "v"), "k", "v", fit3)
     got = {(r["k"], r["term"]): round(r["weight"], 4) for r in long.collect()}
@@ -57,7 +57,7 @@ def test_tfidf_example(spark):
 
 def test_vocabulary_ties_break_by_term(spark):
     docs = spark.createDataFrame([("a", ["zz", "yy", "xx", "xx"])], "k string, g array<string>")
-    top = TF.top_terms(TF.term_statistics(docs, "k", "g"), 2).orderBy("position").collect()
+    top = TF.top_terms(TF.term_statistics(docs, "g"), 2).orderBy("position").collect()
     assert [(r["term"], r["corpus_count"], r["position"]) for r in top] == [("xx", 2, 0), ("yy", 1, 1)]
 
 

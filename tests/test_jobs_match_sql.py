@@ -4,10 +4,13 @@ import pytest
 
 from fundcast.plans import applications as A
 from fundcast.plans import encoding as E
+from fundcast.plans import essays as ES
+from fundcast.plans import guidance as G
 from fundcast.plans import reports as R
 from fundcast.plans import splits as S
 from fundcast.plans import staging as ST
 from fundcast.plans import text as T
+from fundcast.sources import ingest as I
 from oracle import assert_same, duck
 
 PAIRS = [
@@ -43,6 +46,10 @@ PAIRS = [
     (R.funding_time_by_category, R.FUNDING_TIME_BY_CATEGORY_SQL),
     (R.expiry_risk_by_cost_band, R.EXPIRY_RISK_BY_COST_BAND_SQL),
     (R.donor_retention_by_year, R.DONOR_RETENTION_BY_YEAR_SQL),
+    (R.vendor_price_drift, R.VENDOR_PRICE_DRIFT_SQL),
+    (G.similar_funded_projects, G.SIMILAR_FUNDED_PROJECTS_SQL), (G.teacher_track_record, G.TEACHER_TRACK_RECORD_SQL),
+    (G.school_repeat_funding, G.SCHOOL_REPEAT_FUNDING_SQL), (I.projects_csv_handover, I.PROJECTS_CSV_HANDOVER_SQL),
+    (ES.essay_term_lift, ES.ESSAY_TERM_LIFT_SQL), (ES.essay_sentiment_outcome, ES.ESSAY_SENTIMENT_OUTCOME_SQL),
 ]
 
 

@@ -113,13 +113,14 @@ def positions_within(df: DataFrame, groups: Sequence[str], order: Sequence[Colum
     """1-based position inside each group, from one global ordering.
 
     Group starts come from a per-group count (one row per group), so no
-    window runs over a whole group.
+    window runs over a whole group. There should be few groups, such as labels.
     """
     ranked = global_positions(df, [*[F.col(g).asc() for g in groups], *order], "__gpos")
     starts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
     starts = starts.withColumn(
         "__start", F.sum("__n").over(Window.orderBy(*[F.col(g).asc() for g in groups])) - F.col("__n"))
-    return (ranked.join(starts.select(*groups, "__start"), list(groups))
+    # One row per group; without the hint all rows of a large group would meet in one task.
+    return (ranked.join(F.broadcast(starts.select(*groups, "__start")), list(groups))
                   .withColumn("position", F.col("__gpos") - F.col("__start"))
                   .drop("__gpos", "__start"))
 

@@ -5,21 +5,17 @@ with an exact distributed ranking, split 75/25 by seed before anything is
 fitted. Features: one-hot categories with every level kept, word counts of
 the category strings, the item roll-up, scaled numerics, and TF-IDF of title,
 summary and both merged essays (1-3-grams). The network has hidden layers of
-1028 and 256 units and a two-class output; each epoch continues from the
-previous weights (``initialWeights``), so per-epoch AUC needs no retraining.
-
-Each epoch takes a few full-batch gradient-descent steps. L-BFGS would keep ten
-correction pairs of the 3.7 million weights on the driver (about 600 MB),
-which a default-sized driver cannot hold; gradient descent keeps one copy.
+1028 and 256 units and a probability output; each epoch uses every training row
+once, in mini-batches.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.functions import text as X
+from fundcast.operators import dense
 from fundcast.operators import metrics as MT
 from fundcast.operators import models as MD
 from fundcast.operators import sampling as SM
@@ -30,8 +26,6 @@ SEED = 42
 HEAD_ROWS = 10_000
 HIDDEN = (1028, 256)
 EPOCHS = 5
-STEPS_PER_EPOCH = 5
-STEP_SIZE = 1.0
 # Text budgets: title, summary and the two merged essays, 1-3-grams.
 TEXT_BUDGETS = (("title", 100), ("summary", 200), ("essay_a", 1500), ("essay_b", 1500))
 
@@ -59,27 +53,12 @@ def network_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("category_words", X.tokens(F.lower(words)))
 
 
-def network_train_and_curve(spark: SparkSession, data_dir: str, epochs: int = EPOCHS,
-                            steps: int = STEPS_PER_EPOCH) -> DataFrame:
-    """Training and validation AUC of the dense network after each epoch 1..5."""
-    rows = SM.hash_split(network_rows(spark, data_dir), "id", SEED, 0.25)
-    rows = cut_lineage(rows)
+def network_train_and_curve(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Training and validation AUC of the dense network after each epoch; null where only one label occurs."""
+    rows = cut_lineage(SM.hash_split(network_rows(spark, data_dir), "id", SEED, 0.25))
     train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     feats = MD.fit_features(train, NETWORK_SPEC)
-    tr = feats.transform(train).select("id", "label", "features").cache()
-    va = feats.transform(valid).select("id", "label", "features").cache()
-    width = len(tr.first()["features"]) if tr.take(1) else len(feats.names)
-    layers = [width, *HIDDEN, 2]
-    weights = None
-    out = []
-    for epoch in range(1, epochs + 1):
-        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=SEED,
-                                             solver="gd", stepSize=STEP_SIZE, blockSize=128)
-        if weights is not None:
-            mlp.setInitialWeights(weights)
-        model = mlp.fit(tr)
-        weights = model.weights
-        a_tr = MT.auc_value(MD.probability_of_one(model.transform(tr)), "label", "p1")
-        a_va = MT.auc_value(MD.probability_of_one(model.transform(va)), "label", "p1")
-        out.append((epoch, a_tr, a_va))
-    return spark.createDataFrame(out, "epoch int, train_auc double, valid_auc double")
+    vectors = [cut_lineage(feats.transform(part).select("id", "label", "features")) for part in (train, valid)]
+    curve = [(epoch, *[MT.auc_value(dense.with_probability(part, network), "label", "probability") for part in vectors])
+             for epoch, network in enumerate(dense.train_by_epoch(vectors[0], HIDDEN, epochs, SEED), 1)]
+    return spark.createDataFrame(curve, "epoch int, train_auc double, valid_auc double")

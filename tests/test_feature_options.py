@@ -41,10 +41,10 @@ def test_variant_scores_equal_those_of_whole_rows(spark, data_root):
     assert len(got) == 3 * 361
 
 
-def test_ties_prefer_the_original_then_the_lower_scenario(spark):
-    rows = [("a", 0, 0.5), ("a", 7, 0.5), ("b", 0, 0.2), ("b", 130, 0.4), ("b", 9, 0.4)]
+def test_ties_prefer_the_original_then_the_first_prefix_as_text(spark):
+    rows = [("a", 5, 0.5), ("a", 0, 0.5), ("b", 0, 0.2), ("b", 9, 0.4), ("b", 130, 0.4)]
     scored = spark.createDataFrame(rows, "id string, scenario int, score double").select(
         "*", F.concat(F.lit("p"), "scenario").alias("prefix"), F.lit(None).cast("timestamp_ntz").alias("project_submitted_datetime"),
         F.lit(0).alias("teacher_number_of_previously_posted_projects"))
     best = {r["id"]: (r["best_prefix"], r["lift"]) for r in LG.best_variants(scored).collect()}
-    assert best == {"a": ("p0", 0.0), "b": ("p9", pytest.approx(0.2))}
+    assert best == {"a": ("p0", 0.0), "b": ("p130", pytest.approx(0.2))}

@@ -76,8 +76,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def spread(least: int) -> int:
-    """The stretch that offers one starting point: two fifths of a string, so that its windows share a long core."""
-    return 2 * least // 5
+    """The stretch that offers one starting point: a third of a string, so that its windows share a long core."""
+    return least // 3
 
 
 def points(names: Names, least: int) -> tuple[np.ndarray, ...]:
@@ -331,19 +331,16 @@ def repeated_windows(docs: DataFrame, least: int = LEAST, text_col: str = "text"
     windows = unclear.agg(F.coalesce(F.sum(F.expr("CAST(last - first + 1 AS long)")), F.lit(0))).first()[0]
     closer = unclear.groupBy(F.col("text").alias("key")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     again = _sorted(texts.join(closer, F.xxhash64("text") == F.col("key")).select("text", "spans"), _each_window, least, windows)
-    every = found.unionByName(again).where("settled").select(F.col("text").alias("key"), "first", "last").distinct()
-    return every.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
+    every = found.unionByName(again).where("settled").select(F.col("text").alias("key"), "first", "last")
+    return every.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
 
 
-def removed_spans(windows: list, least: int = LEAST) -> list[tuple[int, int]]:
-    """Maximal byte ranges that the windows cover, end exclusive."""
-    spans: list[tuple[int, int]] = []
-    for first, end in sorted((w["first"], w["last"] + least) for w in windows):
-        if spans and first <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
-        else:
-            spans.append((first, end))
-    return spans
+def removed_spans(first: np.ndarray, last: np.ndarray, least: int = LEAST) -> list[tuple[int, int]]:
+    """Maximal byte ranges that windows from ``first`` to ``last`` cover, end exclusive."""
+    order = np.argsort(first)
+    first, ends = first[order], np.maximum.accumulate(last[order]) + least
+    new = np.flatnonzero(np.append(True, first[1:] > ends[:-1]))
+    return [*zip(first[new].tolist(), ends[np.append(new[1:], len(first)) - 1].tolist(), strict=True)]
 
 
 def kept_bytes(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -358,15 +355,16 @@ def _cut(docs: DataFrame, make: Callable[[bytes, list[tuple[int, int]]], tuple],
     """
     names = [field.split()[0] for field in made.split(", ")]
 
-    def apply(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, windows in batches:
-            rows = [(None,) * len(names) if own is None else make(text.encode(), removed_spans(own, least)) for text, own in zip(texts, windows, strict=True)]
+    def apply(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            rows = [(None,) * len(names) if text is None else make(text.encode(), removed_spans(first, last, least)) for text, first, last in zip(*columns, strict=True)]
             yield pd.DataFrame(rows, columns=names, dtype=object)
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("key"))
     found = rows.join(repeated_windows(docs, least, text_col), "key", "left")
     repeats = F.col("windows").isNotNull()
-    return found.select("row", F.when(repeats, F.pandas_udf(apply, made)(F.when(repeats, F.col("row")[text_col]), "windows")).alias("made"))
+    cut = F.pandas_udf(apply, made)(F.when(repeats, F.col("row")[text_col]), F.col("windows.first"), F.col("windows.last"))
+    return found.select("row", F.when(repeats, cut).alias("made"))
 
 
 def cut_digests(docs: DataFrame, least: int = LEAST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
-#: Attributes of a tag, up to its end.
-INSIDE = r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+"
+#: Attributes of a tag, up to its end. A tag that another one follows before its end is text.
+INSIDE = r"(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+"
+#: Elements that a path names; what is nested deeper counts as part of the last one.
+DEPTH = 100
 #: What follows the name in a tag that closes itself; a slash that ends an unquoted value belongs to the value.
 CLOSED = rf"(?:/>|\b{INSIDE}>(?<=[\s\"']/>))"
 #: Tags that can't stand in a drawing, so they end one whose end tag is missing.
@@ -37,6 +40,8 @@ SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
+    #: Whether links hold half of the text or more.
+    linked: bool = False
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -44,23 +49,30 @@ def blocks(page: str | None) -> list[Block]:
     page = page or ""
     found: list[Block] = []
     parts: list[str] = []
+    in_link, linked = False, 0
+    is_open: Counter[str] = Counter()
     open_tags: list[tuple[str, tuple[str, ...]]] = []
 
     def close_block() -> None:
+        nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                found.append(Block(tuple(word for _, own in open_tags for word in own), text))
+                found.append(Block(tuple(word for _, own in open_tags[:DEPTH] for word in own), text, 2 * linked >= len(text)))
             parts.clear()
+        linked = 0
 
     at = 0
     for mark in MARKUP.finditer(page):
         if mark.start() > at:
             parts.append(page[at : mark.start()])
+            linked += in_link * (mark.start() - at)
         at = mark.end()
         if not mark[3]:
             continue
         tag = mark[3].lower()
+        if tag == "a":
+            in_link = not mark[2]
         if tag == "br":
             parts.append(" ")
         if tag in INLINE or tag == "br":
@@ -69,14 +81,17 @@ def blocks(page: str | None) -> list[Block]:
         if tag == "head":
             continue
         if mark[2]:
-            if any(tag == name for name, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+            while is_open[tag]:
+                last = open_tags.pop()[0]
+                is_open[last] -= 1
+                if last == tag:
+                    break
         elif tag not in VOID:
             if tag in SELF_ENDING and open_tags and open_tags[-1][0] == tag:
-                open_tags.pop()
+                is_open[open_tags.pop()[0]] -= 1
             named = re.findall(r"[a-z0-9]+", " ".join(NAMED.findall(mark[4])).lower()) if mark[4] else ()
             open_tags.append((tag, (f"<{tag}>", *named)))
+            is_open[tag] += 1
     parts.append(page[at:])
     close_block()
     return found

@@ -1,12 +1,14 @@
 """Extract the main text of web pages with a recurrent block labeller.
 
 A bidirectional LSTM reads a page's blocks in order, each as the hashed words of
-its tag path and its text, and labels every block main text or not, knowing what
-comes before and after it.
+its tag path, those of its text and how the text is written, and labels every block
+main text or not, knowing what comes before and after it.
 
 It learns from layouts: the texts of sampled pages are housed again under the
 elements that page authors use for articles, menus, adverts, comments and so on.
-The tables below say which elements hold what.
+The tables below say which elements hold what. In half of the layouts authors have
+class names of their own that say nothing, so there articles are told by running
+text and menus by short texts and links.
 """
 
 from __future__ import annotations
@@ -27,19 +29,23 @@ from fundcast.llm.html_blocks import Block, blocks
 MAIN = ("<article>", "<main>", "<main> content", "<div> content", "<div> post body", "<div> entry content", "<div> article", "<div> story",
         "<section> story", "<section> article body", "<div> main", "<div> main text", "<div> page content", "<main> <article>", "<div> text")
 LEAVES = ("<p>", "<p>", "<p>", "<p>", "<h1>", "<h2>", "<h3>", "<ul> <li>", "<ol> <li>", "<blockquote>", "<blockquote> <p>", "<pre>", "<table> <tr> <td>", "<figure> <figcaption>", "<div>", "<section> <p>")
-#: Elements around everything else; they may stand inside an article as well.
-OTHER = ("<nav> <ul> <li>", "<nav>", "<div> menu", "<ul> menu <li>", "<div> nav <ul> <li>", "<div> navbar", "<header>", "<header> <p>", "<div> header", "<div> site header <h1>",
-         "<footer>", "<footer> <p>", "<div> footer", "<div> footer <p>", "<aside>", "<aside> <p>", "<aside> <ul> <li>", "<div> sidebar", "<div> sidebar <p>", "<div> sidebar <ul> <li>",
+#: Elements around short texts, often links, which tell that they are no main text whatever their class names.
+SHORT = ("<nav> <ul> <li>", "<nav>", "<div> menu", "<ul> menu <li>", "<div> nav <ul> <li>", "<div> navbar", "<header>", "<div> header", "<div> site header <h1>", "<div> masthead",
+         "<footer>", "<div> footer", "<aside> <ul> <li>", "<div> sidebar <ul> <li>", "<div> widget <ul> <li>", "<div> related <ul> <li>", "<div> share", "<div> social", "<div> breadcrumbs",
+         "<div> breadcrumb <ul> <li>", "<div> tags", "<form>", "<form> <div>", "<form> <button>", "<button>", "<div> login <form>", "<div> search <form>", "<div> subscribe")
+#: Elements around other texts of any kind. They may stand inside an article as well, and so may those above.
+OTHER = ("<header> <p>", "<footer> <p>", "<div> footer <p>", "<footer>", "<aside>", "<aside> <p>", "<div> sidebar", "<div> sidebar <p>", "<div> widget",
          "<div> ad", "<div> ads", "<div> advert", "<div> advertisement <p>", "<div> banner", "<div> sponsored", "<div> promo <p>", "<section> ad <p>",
-         "<div> cookie notice", "<div> cookie banner <p>", "<div> notice", "<div> alert", "<div> consent <p>", "<div> popup", "<div> newsletter <p>", "<div> subscribe",
-         "<form>", "<form> <p>", "<form> <div>", "<form> <button>", "<button>", "<div> login <form>", "<div> search <form>",
-         "<div> comments <div> comment <p>", "<section> comments <p>", "<ol> comments <li>", "<ul> comments <li> comment", "<div> comment", "<div> comment <p>", "<div> comment body <p>", "<section> comments <h2>",
-         "<div> reader comments <p>", "<div> replies <p>", "<div> related <ul> <li>", "<div> share", "<div> social", "<div> breadcrumbs", "<div> breadcrumb <ul> <li>", "<div> tags", "<div> copyright")
+         "<div> cookie notice", "<div> cookie banner <p>", "<div> gdpr", "<div> notice", "<div> alert", "<div> consent <p>", "<div> popup", "<div> newsletter <p>", "<form> <p>",
+         "<div> comments <div> comment <p>", "<section> comments <p>", "<ol> comments <li>", "<ul> comments <li> comment", "<div> comment", "<div> comment <p>", "<div> comment body <p>",
+         "<section> comments <h2>", "<div> reader comments <p>", "<div> replies <p>", "<div> disqus thread <p>", "<div> copyright")
 
 WRAPPERS = ("", "", "<div> wrapper", "<div> container", "<div> page", "<div> site", "<div> row <div> col")
 
-#: Buckets of path words and of text words, and the LSTM's width.
-PATHS, WORDS, HIDDEN = 4096, 64, 12
+#: Buckets of path words and of text words, numbers that say how a text is written, and the LSTM's width.
+PATHS, WORDS, STYLE, HIDDEN = 4096, 64, 5, 12
+#: A text with fewer words is short.
+RUNNING = 8
 #: Blocks of a training page.
 LENGTH = 24
 #: Blocks that are labelled at once, so memory doesn't depend on the number of pages.
@@ -51,10 +57,11 @@ def path_bag(path: tuple[str, ...]) -> np.ndarray:
     return np.bincount([crc32(word.encode()) % PATHS for word in path], minlength=PATHS).astype(np.float32)
 
 
-def text_bag(text: str) -> np.ndarray:
-    """Shares of hashed words in a text."""
+def text_bag(text: str, linked: bool) -> np.ndarray:
+    """Shares of hashed words in a text, and its style: length, links, and whether it ends like a sentence."""
     words = text.encode().split()
-    return np.bincount([*map(WORDS.__rmod__, map(crc32, words))], minlength=WORDS).astype(np.float32) / max(1, len(words))
+    shares = np.bincount([*map(WORDS.__rmod__, map(crc32, words))], minlength=WORDS) / max(1, len(words))
+    return np.append(shares, [linked, len(words) < RUNNING, len(words) < 3, min(1.0, len(words) / 50), text[-1:] in ".!?…"]).astype(np.float32)
 
 
 class BlockLabeller:
@@ -64,7 +71,7 @@ class BlockLabeller:
         rng = np.random.default_rng(seed)
         small = lambda *shape: rng.normal(0, 0.2, shape).astype(np.float32)
         self.values = values or {
-            "path": np.zeros((2, PATHS, 4 * HIDDEN), np.float32), "text": np.zeros((2, WORDS, 4 * HIDDEN), np.float32),
+            "path": np.zeros((2, PATHS, 4 * HIDDEN), np.float32), "text": np.zeros((2, WORDS + STYLE, 4 * HIDDEN), np.float32),
             "again": small(2, HIDDEN, 4 * HIDDEN), "base": small(2, 4 * HIDDEN), "out": small(2, HIDDEN), "bias": np.zeros(1, np.float32)}
         self.paths: dict[tuple[str, ...], np.ndarray] = {}
 
@@ -105,7 +112,7 @@ class BlockLabeller:
         flat = [block for i in order for block in pages[i]]
         for path in {block.path for block in flat} - self.paths.keys():
             self.paths[path] = path_bag(path) @ self.values["path"]
-        from_path, from_text = np.stack([self.paths[block.path] for block in flat]), np.stack([text_bag(block.text) for block in flat])
+        from_path, from_text = np.stack([self.paths[block.path] for block in flat]), np.stack([text_bag(block.text, block.linked) for block in flat])
         odds = np.zeros(inside.shape, np.float32)
         for way in (0, 1):
             # Backwards, each page's blocks are turned round in their own places.
@@ -122,36 +129,64 @@ class BlockLabeller:
         return out
 
 
-def laid_out(rng: np.random.Generator) -> tuple[list[str], list[bool]]:
-    """Paths and labels of a made-up page of :data:`LENGTH` blocks."""
+def laid_out(rng: np.random.Generator) -> tuple[list[str], list[bool], list[int]]:
+    """Paths, labels and kinds of text (0 running, 1 short, 2 a link) of a made-up page of :data:`LENGTH` blocks."""
     pick = lambda choices: choices[rng.integers(len(choices))]
-    outer = f"<html> <body> {pick(WRAPPERS)}"
-    around, main = [f"{outer} {pick(OTHER)}" for _ in range(6)], f"{outer} {pick(MAIN)}"
-    sections = [(path, False, 1 + rng.integers(4)) for path in around[: rng.integers(4)]]
+    own_names = rng.random() < 0.5
+
+    def element(choices: tuple[str, ...]) -> str:
+        path = pick(choices)
+        if own_names and choices is not OTHER:
+            path = " ".join(word if word.startswith("<") else f"own{rng.integers(10_000)}" for word in path.split())
+        return path
+
+    def beside(outer: str) -> tuple[str, bool, bool]:
+        is_short = rng.random() < 0.5
+        return f"{outer} {element(SHORT if is_short else OTHER)}", False, is_short
+
+    outer = f"<html> <body> {element(WRAPPERS)}"
+    main = f"{outer} {element(MAIN)}"
+    sections = [(*beside(outer), 1 + rng.integers(6)) for _ in range(rng.integers(4))]
     for _ in range(1 + rng.integers(4)):
-        sections += [(main, True, 1 + rng.integers(8))]
+        sections.append((main, True, False, 1 + rng.integers(8)))
         if rng.random() < 0.4:
-            sections.append((f"{main} {pick(OTHER)}", False, 1 + rng.integers(3)))
-    sections += [(path, False, 1 + rng.integers(6)) for path in around[3:]]
-    rows = [(f"{path} {pick(LEAVES)}" if wanted else path, wanted) for path, wanted, count in sections for _ in range(count)]
-    rows += [(around[-1], False)] * (LENGTH - len(rows))
+            sections.append((*beside(main), 1 + rng.integers(3)))
+    sections += [(*beside(outer), 1 + rng.integers(6)) for _ in range(3)]
+    rows = []
+    for path, wanted, is_short, count in sections:
+        has_links = rng.random() < 0.7
+        for _ in range(count):
+            kind = (2 if has_links else 1) if is_short else int(rng.random() < 0.2)
+            rows.append((f"{path} {pick(LEAVES)}" if wanted else path, wanted, kind))
+    rows += [rows[-1]] * (LENGTH - len(rows))
     start = rng.integers(len(rows) - LENGTH + 1)
-    return [path for path, _ in rows[start : start + LENGTH]], [wanted for _, wanted in rows[start : start + LENGTH]]
+    paths, labels, kinds = zip(*rows[start : start + LENGTH], strict=True)
+    return [*paths], [*labels], [*kinds]
+
+
+def texts_by_kind(texts: list[str]) -> list[np.ndarray]:
+    """Bags of running texts, of short ones, and of short ones as links; short texts are also cut from long ones."""
+    short = [text for text in texts if len(text.split()) < RUNNING] + [" ".join(text.split()[:3]) for text in texts]
+    running = [text for text in texts if len(text.split()) >= RUNNING] or [" ".join([*texts, "text"] * RUNNING)]
+    return [np.stack([text_bag(text, linked) for text in own]) for own, linked in ((running, False), (short or [""], False), (short or [""], True))]
 
 
-def train(texts: list[str], steps: int = 220, batch: int = 48, rate: float = 0.03, seed: int = 5) -> BlockLabeller:
+def train(texts: list[str], steps: int = 300, batch: int = 48, rate: float = 0.03, seed: int = 5) -> BlockLabeller:
     """Fit a labeller on layouts filled with the given block texts."""
     model, rng = BlockLabeller(seed=seed), np.random.default_rng(seed)
-    bags = np.stack([text_bag(text) for text in texts or [""]])
+    bags = texts_by_kind(texts)
     moments = {name: np.full_like(value, 1e-6) for name, value in model.values.items()}
     lengths = np.full(batch, LENGTH)
     for _ in range(steps):
         pages = [laid_out(rng) for _ in range(batch)]
-        known = {path: i for i, path in enumerate(dict.fromkeys(path for paths, _ in pages for path in paths))}
+        known = {path: i for i, path in enumerate(dict.fromkeys(path for paths, _, _ in pages for path in paths))}
         table = np.stack([path_bag(tuple(path.split())) for path in known])
-        which = np.array([[known[path] for path in paths] for paths, _ in pages]).T
-        truth = np.array([wanted for _, wanted in pages], np.float32).T
-        text = bags[rng.integers(len(bags), size=which.shape)]
+        which = np.array([[known[path] for path in paths] for paths, _, _ in pages]).T
+        truth = np.array([wanted for _, wanted, _ in pages], np.float32).T
+        kinds = np.array([own for _, _, own in pages]).T
+        text = np.empty((*which.shape, WORDS + STYLE), np.float32)
+        for kind, bag in enumerate(bags):
+            text[kinds == kind] = bag[rng.integers(len(bag), size=int((kinds == kind).sum()))]
         runs, odds = [], np.full(which.shape, model.values["bias"][0])
         for way, turn in ((0, slice(None)), (1, slice(None, None, -1))):
             gates = (table @ model.values["path"][way])[which] + text @ model.values["text"][way] + model.values["base"][way]

@@ -17,6 +17,7 @@ from fundcast.operators.quantiles import exact_percentiles
 from fundcast.plans.staging import (
     NUMERIC, STAGED_ROWS_SQL, TAG_COLUMNS, load_staged,
 )
+from fundcast.sources.delimited import write_delimited
 from fundcast.sources.storage import cut_lineage, run_dir
 from fundcast.sources.tables import RAW_TABLES, read_table, read_tables
 
@@ -356,18 +357,11 @@ def donor_profiles_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.donor_profiles(t["donors"], t["donations"])
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a delimited file with a header; quotes and embedded newlines are escaped."""
-    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
-
-
 def donor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per donor statistics of donations above 0.1, exported as CSV and returned."""
-    prof = donor_profiles_table(spark, data_dir)
-    export_csv(prof, run_dir(spark, "donor_profiles_csv"))
-    return prof
+    """Per donor statistics of donations above 0.1, exported as comma-separated files and returned."""
+    profiles = cut_lineage(donor_profiles_table(spark, data_dir))
+    write_delimited(profiles, run_dir(spark, "donor_profiles_csv"))
+    return profiles
 
 
 DONOR_PROFILES_SQL = """

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundcast.operators import similar
-from fundcast.plans import guidance
+from fundcast.plans import guidance, repair
 from fundcast.sources import delimited
 from fundcast.sources.tables import SCHEMAS
 
@@ -89,6 +89,17 @@ def test_tokens_in_number_columns_and_bad_numbers(spark):
         delimited.read_delimited(spark, folder, schema, "donor_id").collect()
 
 
+def test_repaired_lines_need_no_second_repair(spark):
+    rows = [("p", "pen", 1.0, 2.0, "A"), ("p", "pen", 3.0, 4.0, "A"), ("p", "pen", 9.0, 50.0, "B"), ("q", "pen", None, None, "A"), ("q", "pen", 1.0, None, "C"),
+            ("q", "pen", 1.0, None, None), ("q", "Pen", None, None, "A"), ("q", None, None, 1.0, "A")]
+    once = repair.repair(spark.createDataFrame(rows, "project_id string, resource_item_name string, resource_quantity double, resource_unit_price double, resource_vendor_name string"))
+    found = {tuple(r)[1:] for r in once.where("project_id = 'q'").collect()}
+    assert found == {("pen", 1.0, 3.0, "A", True, True), ("pen", 1.0, 4.0, "C", False, True), ("pen", 1.0, 4.0, None, False, True),
+                     ("Pen", None, None, "A", False, False), (None, None, 1.0, "A", False, False)}
+    twice = repair.repair(once.select(*repair.LINES))
+    assert twice.where("price_filled OR quantity_filled").count() == 0 and twice.count() == len(rows)
+
+
 def test_differences_cancel_out_within_a_state(spark, sf001):
     rows = guidance.school_repeat_funding(spark, sf001)
     sums = rows.groupBy("school_state").agg(F.sum(F.col("difference") * F.col("projects")).alias("sum"))

@@ -7,6 +7,7 @@ from fundcast.plans import encoding as E
 from fundcast.plans import essays as ES
 from fundcast.plans import guidance as G
 from fundcast.plans import outlook as O
+from fundcast.plans import repair as RP
 from fundcast.plans import reports as R
 from fundcast.plans import splits as S
 from fundcast.plans import staging as ST
@@ -51,6 +52,7 @@ PAIRS = [
     (G.similar_funded_projects, G.SIMILAR_FUNDED_PROJECTS_SQL), (G.teacher_track_record, G.TEACHER_TRACK_RECORD_SQL),
     (G.school_repeat_funding, G.SCHOOL_REPEAT_FUNDING_SQL), (I.projects_csv_handover, I.PROJECTS_CSV_HANDOVER_SQL),
     (O.live_drift_report, O.LIVE_DRIFT_REPORT_SQL), (O.requested_item_effect, O.REQUESTED_ITEM_EFFECT_SQL),
+    (RP.repair_resource_lines, RP.REPAIR_RESOURCE_LINES_SQL),
     (ES.essay_term_lift, ES.ESSAY_TERM_LIFT_SQL), (ES.essay_sentiment_outcome, ES.ESSAY_SENTIMENT_OUTCOME_SQL),
 ]
 

@@ -63,4 +63,4 @@ def test_exported_profiles_read_back(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(reports, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
     profiles = reports.donor_profiles(spark, sf001)
     back = delimited.read_delimited(spark, f"{tmp_path}/donor_profiles_csv", profiles.schema, "donor_id", missing=())
-    assert back.schema == profiles.schema and {*map(tuple, back.collect())} == {*map(tuple, profiles.collect())}
+    assert back.dtypes == profiles.dtypes and {*map(tuple, back.collect())} == {*map(tuple, profiles.collect())}

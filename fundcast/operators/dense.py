@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundcast.sources.storage import cut_lineage
 
-BATCH, RATE = 32, 0.0003
+BATCH, RATE = 32, 0.0001
 #: Rows that one task trains on, about.
 ROWS_PER_TASK = 5_000
 

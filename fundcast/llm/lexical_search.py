@@ -29,7 +29,7 @@ from fundcast.sources.storage import cut_lineage, run_dir
 TERM_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 BEST = 20
 #: Words of the documents whose strata are built together.
-GATHERED = 2_000_000
+GATHERED = 300_000
 #: Cells of a table of impacts, words by documents.
 CELLS = 2_000_000
 #: Bytes of queries that are searched in one pass over the index.
@@ -43,20 +43,17 @@ def terms_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(TERM_BYTES).split()
 
 
-def _strata(ids: list[int], texts: list[list[bytes]], normalisers: np.ndarray) -> Iterator[tuple]:
-    """The strata of some documents, each with its terms and their postings by falling ``tf``."""
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
+def _strata(ids: list[int], texts: list[np.ndarray], terms: list[bytes], normalisers: np.ndarray) -> Iterator[tuple]:
+    """The strata of some documents, given as numbers of ``terms``, with the postings of each term by falling ``tf``."""
     order = np.argsort(normalisers, kind="stable")
     sizes = np.array([len(texts[i]) for i in order])
-    words = np.fromiter((numbers[word] for i in order for word in texts[i]), np.int64, int(sizes.sum()))
-    names = np.array([*numbers], dtype=object)
-    pairs, tfs = np.unique(np.repeat(np.arange(len(order)), sizes) * len(names) + words, return_counts=True)
-    places, terms = np.divmod(pairs, len(names))
+    names = np.array(terms, dtype=object)
+    pairs, tfs = np.unique(np.repeat(np.arange(len(order)), sizes) * len(names) + np.concatenate([texts[i] for i in order]), return_counts=True)
+    places, numbers = np.divmod(pairs, len(names))
     strata, starts = np.unique(normalisers[order], return_index=True)
     for m, first, last in zip(strata.tolist(), starts, [*starts[1:], len(order)], strict=True):
         part = slice(*np.searchsorted(places, [first, last]))
-        own, tf, place = terms[part], tfs[part], places[part] - first
+        own, tf, place = numbers[part], tfs[part], places[part] - first
         by_term = np.lexsort((-tf, own))
         held, at = np.unique(own[by_term], return_index=True)
         yield m, [ids[i] for i in order[first:last]], b" ".join(names[held]), np.append(at[1:], len(own)), tf[by_term], place[by_term]
@@ -80,22 +77,25 @@ class Index:
 
         def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids: list[int] = []
-            texts: list[list[bytes]] = []
+            texts: list[np.ndarray] = []
+            numbers: defaultdict[bytes, int] = defaultdict()
+            numbers.default_factory = numbers.__len__
             size = 0
 
             def rows() -> pd.DataFrame:
                 normalisers = np.array([75 + 25 * len(own) * documents // all_terms for own in texts], np.int64)
-                return pd.DataFrame([*_strata(ids, texts, normalisers)], columns=["m", "ids", "terms", "ends", "tfs", "places"])
+                return pd.DataFrame([*_strata(ids, texts, [*numbers], normalisers)], columns=["m", "ids", "terms", "ends", "tfs", "places"])
 
             for batch in batches:
                 for doc_id, text in zip(batch["id"], batch["text"], strict=True):
                     if own := terms_of(text):
                         ids.append(doc_id)
-                        texts.append(own)
+                        texts.append(np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)))
                         size += len(own)
                     if size >= GATHERED:
                         yield rows()
                         ids, texts, size = [], [], 0
+                        numbers.clear()
             if texts:
                 yield rows()
 

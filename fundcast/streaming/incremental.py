@@ -47,7 +47,8 @@ def stage_months(tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
         cond = c if cond is None else cond | c
     p = tables["projects"].where(cond)
     items = tables["resources"].join(p.select("project_id"), "project_id", "left_semi")
-    rows = prepared_projects(p, tables["teachers"], tables["schools"], items)
+    # Merge joins: a broadcast would send all teachers and schools through the driver for every month.
+    rows = prepared_projects(p, tables["teachers"].hint("merge"), tables["schools"].hint("merge"), items)
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBR]), F.col("project_posted_month"))
     key_col = F.concat_ws("-", F.col("project_posted_year").cast("string"),
                           F.lpad(month_no.cast("string"), 2, "0"))

@@ -42,3 +42,10 @@ def test_split_tags_trims_unicode_space_and_counts_repeats(spark):
     assert sorted((r["tag"], r["count"]) for r in got[0]["c"]) == [("A", 2), ("B", 1)]
     assert got[1]["tags"] is None
     assert sorted(got[2]["tags"]) == ["A", "B"]
+
+
+def test_terms_are_made_from_tokens_found_once(spark):
+    assert str(X.ngram_range(X.tokens("essay"), 2)).count("regexp_extract_all") == 1
+    rows = spark.createDataFrame([("aa bb cc",), ("aa",), ("",), (None,)], "essay string")
+    found = [r[0] for r in rows.select(X.ngram_range(X.tokens("essay"), 2)).collect()]
+    assert found == [["aa", "bb", "cc", "aa bb", "bb cc"], ["aa"], [], None]

@@ -26,6 +26,8 @@ from fundcast.llm.chosen import few_texts
 #: Fractions, circled and Roman numerals and their like, which regular expressions count among word characters.
 NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+#: Words that may hold numerals; far faster to find.
+WORD_OR_NUMERALS = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 15
 UNKNOWN = "und"
 #: Least score and message, so products stay above the smallest float.
@@ -38,6 +40,12 @@ NEW_AT_ONCE = 20_000
 AT_ONCE = 200_000
 
 
+def words_of(text: str) -> list[str]:
+    """The matches of ``WORD``; only a text with numerals needs the slow search."""
+    found = WORD_OR_NUMERALS.findall(text)
+    return found if not found or "".join(found).isalpha() else WORD.findall(text)
+
+
 def features(word: str) -> list[int]:
     """Hashed features: the word, its affixes up to three letters, and its letter pairs and triples."""
     edged = f"<{word}>"
@@ -121,7 +129,7 @@ def train(texts: list[tuple[str, str]], steps: int = 200, batch: int = 128, leng
     code, known = {language: i for i, language in enumerate(languages)}, {}
     docs: list[list[np.ndarray]] = [[] for _ in languages]
     for text, language in texts:
-        words = WORD.findall(text.lower())
+        words = words_of(text.lower())
         if words:
             docs[code[language]].append(np.array([known.setdefault(word, len(known)) for word in words]))
     table = [*map(features, known)]
@@ -176,7 +184,7 @@ def identify(docs: DataFrame, field: LanguageField, text_col: str = "text") -> D
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         held = LanguageField(*model.value)
         for texts in batches:
-            words = [WORD.findall(text or "") if held.languages else [] for text in texts]
+            words = [words_of(text or "") if held.languages else [] for text in texts]
             out = [(UNKNOWN, 0.0)] * len(words)
             waiting: list[int] = []
             by_length = sorted((i for i, own in enumerate(words) if own), key=lambda i: -len(words[i]))

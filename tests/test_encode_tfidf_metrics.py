@@ -66,3 +66,10 @@ def test_auc_example_and_missing_class(spark):
                                "g string, y int, s double")
     got = {r["g"]: r for r in MT.roc_auc(df, "y", "s", by=("g",)).collect()}
     assert got["g"]["auc"] == 0.875 and got["h"]["auc"] is None and got["h"]["positives"] == 1
+
+
+def test_fits_outside_folds_equal_fits_of_the_other_rows(spark):
+    from fundcast.operators.text_features import fit_tfidf, fit_tfidf_outside
+    made = [(i % 3, [f"w{i * j % 11}" for j in range(i % 7)] + ["only"] * (i == 4)) for i in range(40)]
+    docs = spark.createDataFrame([*made, (0, None)], "fold int, terms array<string>")
+    assert fit_tfidf_outside(docs, "terms", 8, 3) == [fit_tfidf(docs.where(F.col("fold") != f), "terms", 8) for f in range(3)]

@@ -43,6 +43,10 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+#: Rows of a batch for which one file per value of the pruning column is enough; larger batches write more.
+ROWS_TOGETHER = 1_000_000
+
+
 @dataclass(frozen=True)
 class UpsertPlan:
     """How one incremental table is maintained.
@@ -72,7 +76,9 @@ def run_upsert_stream(spark: SparkSession, events: DataFrame, plan: UpsertPlan,
         if stop_after_batches is not None and batch_id >= stop_after_batches:
             raise _Stop()
         new = df.persist()
-        (new.write.mode("overwrite").partitionBy(plan.part_name)
+        # Otherwise each task would write a file for every value of the pruning column.
+        share = F.pmod(F.xxhash64(plan.event_id), F.lit(new.count() // ROWS_TOGETHER + 1))
+        (new.repartition(F.col(plan.part_name), share).write.mode("overwrite").partitionBy(plan.part_name)
             .parquet(f"{dedup_path}/batch_id={batch_id}"))
         parts = [r[0] for r in new.select(plan.part_name).distinct().collect()]
         if parts:

@@ -84,3 +84,12 @@ def test_cost_reached_to_the_cent(spark):
 
 def test_funding_progress_stream_equals_batch(spark, sf001):
     assert_same(D.project_funding_progress_stream(spark, sf001).collect(), duck(sf001, D.PROJECT_FUNDING_PROGRESS_SQL))
+
+
+def test_a_batch_writes_few_files(spark, tmp_path):
+    from fundcast.streaming.upsert import UpsertPlan, bucket, run_upsert_stream
+    spark.range(4000).selectExpr("CAST(id AS string) AS id").repartition(8).write.parquet(f"{tmp_path}/in")
+    events = spark.readStream.schema("id string").parquet(f"{tmp_path}/in")
+    run_upsert_stream(spark, events, UpsertPlan("id", ("id",), "part", bucket("id"), lambda rows: rows.select("id")), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/state").count() == 4000
+    assert len([*(tmp_path / "out/events").rglob("*.parquet")]) == 64
